@@ -44,10 +44,6 @@ def keyed_rmse(split: SplitTables, keys: list[str], lam: float = 0.0) -> DataFra
     return rmse(model.transform(split.validation))
 
 
-def _keyed(keys: list[str]):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return keyed_rmse(_split(spark, tables_dir), keys)
-    return job
 
 
 def model_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
