@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.operators.effects import EffectModel, fit_effect_grid, fit_effects
+from ratekit.operators.effects import EffectGrid, EffectModel, fit_effect_grid, fit_effects
 from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda as pick_best, grid_rmse, rmse, rmse_columns
-from ratekit.plans.datasets import SplitTables, coverage_split
+from ratekit.operators.recommend import recommend
+from ratekit.plans.datasets import SplitTables, coverage_split, prepared, split_prepared
 from ratekit.workspace import Workspace
 
 GENRE_KEYS = ["genres", "user_id", "year_release", "year_eval"]
@@ -116,11 +117,18 @@ def shrunk_effects(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> Da
     return model.effects_long().select("key", "value", "effect", "n")
 
 
+def sweep_grid(split: SplitTables, keys: list[str] = FINAL_KEYS, lambdas: list[float] = LAMBDA_GRID,
+               name: str = "sweep") -> tuple[EffectGrid, DataFrame]:
+    """Fit the whole lambda grid and write its validation curve."""
+    grid = fit_effect_grid(split.train, keys, lambdas, workspace=split.workspace.sub(name))
+    curve = split.workspace.write(grid_rmse(grid, split.validation), f"{name}_curve")
+    return grid, curve
+
+
 def sweep(split: SplitTables, keys: list[str] = FINAL_KEYS, lambdas: list[float] = LAMBDA_GRID,
           name: str = "sweep") -> DataFrame:
     """Validation lambda, rmse, n_missing for every lambda, written as a table."""
-    grid = fit_effect_grid(split.train, keys, lambdas, workspace=split.workspace.sub(name))
-    return split.workspace.write(grid_rmse(grid, split.validation), f"{name}_curve")
+    return sweep_grid(split, keys, lambdas, name)[1]
 
 
 def lambda_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,12 +141,23 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pick_best(sweep(_split(spark, tables_dir)))
 
 
-def _tuned(split: SplitTables) -> tuple[float, EffectModel]:
-    best = pick_best(sweep(split)).first()
+def tuned(split: SplitTables, keys: list[str] = FINAL_KEYS) -> tuple[float, float, EffectModel]:
+    """Best lambda, its validation rmse and the model fitted at it.
+
+    The grid's tables already hold the fit at every lambda (same one-pass
+    rule), so the chosen model is read from them rather than refitted.
+    """
+    grid, curve = sweep_grid(split, keys)
+    best = pick_best(curve).first()
     if best is None:
         raise ValueError("every lambda gives a NULL rmse; no model can be chosen")
     lam = float(best["lambda"])
-    return lam, fit_effects(split.train, FINAL_KEYS, lam, workspace=split.workspace.sub("final"))
+    return lam, float(best["rmse"]), grid.model_at(grid.lambdas.index(lam))
+
+
+def _tuned(split: SplitTables) -> tuple[float, EffectModel]:
+    lam, _, model = tuned(split)
+    return lam, model
 
 
 def model_regularized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +199,7 @@ def report(split: SplitTables) -> DataFrame:
     item = prefix_rmses(split, ITEM_KEYS, "item_fit").first()
     best = pick_best(sweep(split)).first()
     values = [genre["rmse_0"]] + [genre[f"rmse_{k}"] for k in range(1, 5)] + \
-             [item[f"rmse_{k}"] for k in range(1, 5)] + [None if best is None else best["rmse"]]
+        [item[f"rmse_{k}"] for k in range(1, 5)] + [None if best is None else best["rmse"]]
     rows = [(i + 1, name, None if v is None else float(v)) for i, ((name, _), v) in enumerate(zip(REPORT_MODELS, values))]
     table = spark.createDataFrame(rows, "step int, model string, rmse double")
     return split.workspace.write(table, "report")
@@ -189,3 +208,98 @@ def report(split: SplitTables) -> DataFrame:
 def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-row comparison of all models by validation RMSE."""
     return report(_split(spark, tables_dir))
+
+
+def store_model(model: EffectModel, workspace: Workspace) -> DataFrame:
+    """Write mu, lambda and one effect table per key; return them stacked.
+
+    Rows: stage 0 (key 'mu', value NULL, effect mu, n train rows), then one
+    row per stage and key value, years widened to bigint.
+    """
+    spark = workspace.spark
+    meta = spark.createDataFrame([(model.mu, model.lam, model.n, ",".join(model.keys))],
+                                 "mu double, lambda double, n bigint, keys string")
+    workspace.write(meta, "model_meta")
+    for i, (k, t) in enumerate(zip(model.keys, model.tables), start=1):
+        workspace.write(t.select(k, "effect", "n"), f"effects_{i}_{k}")
+    head = spark.createDataFrame([(0, "mu", None, model.mu, model.n)],
+                                 "stage int, key string, value bigint, effect double, n bigint")
+    stacked = EffectModel(mu=model.mu, n=model.n, keys=model.keys, lam=model.lam,
+                          tables=[workspace.read(f"effects_{i}_{k}") for i, k in enumerate(model.keys, start=1)],
+                          table_rows=model.table_rows).effects_long()
+    return head.unionByName(stacked.select(F.col("stage").cast("int"), "key", "value", "effect", "n"))
+
+
+def load_model(spark: SparkSession, folder: str) -> EffectModel:
+    """Read a model written by ``store_model``."""
+    ws = Workspace(spark, folder)
+    meta = ws.read("model_meta").first()
+    keys = meta["keys"].split(",") if meta["keys"] else []
+    tables = [ws.read(f"effects_{i}_{k}") for i, k in enumerate(keys, start=1)]
+    return EffectModel(mu=float(meta["mu"]), n=int(meta["n"]), keys=keys, lam=float(meta["lambda"]),
+                       tables=tables, table_rows=[t.count() for t in tables])
+
+
+def final_model(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> tuple[Workspace, EffectModel]:
+    """Tune lambda, take the four-key model at it and store it; return its folder."""
+    ws = workspace or Workspace.create(spark, "final_model")
+    split = coverage_split(spark, tables_dir, ws)
+    _, _, model = tuned(split)
+    store = ws.sub("model")
+    store_model(model, store)
+    return store, load_model(spark, store.root)
+
+
+def fit_final_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned four-key model as stored: mu, then every effect row."""
+    store, model = final_model(spark, tables_dir)
+    head = spark.createDataFrame([(0, "mu", None, model.mu, model.n)],
+                                 "stage int, key string, value bigint, effect double, n bigint")
+    return head.unionByName(model.effects_long().select(F.col("stage").cast("int"), "key", "value", "effect", "n"))
+
+
+def tune_lambda_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune lambda on an inner split of train, then score validation honestly."""
+    split = _split(spark, tables_dir)
+    inner = split_prepared(split.workspace.write(split.train, "train_copy"), split.workspace.sub("inner"))
+    inner_grid, inner_curve = sweep_grid(inner, FINAL_KEYS, LAMBDA_GRID, "inner_sweep")
+    best = pick_best(inner_curve).first()
+    if best is None:
+        raise ValueError("every lambda gives a NULL rmse on the inner split")
+    lam = float(best["lambda"])
+    model = fit_effects(split.train, FINAL_KEYS, lam, workspace=split.workspace.sub("refit"))
+    scored = rmse(model.transform(split.validation))
+    return scored.select(F.lit(lam).alias("lambda"), F.lit(float(best["rmse"])).alias("inner_rmse"),
+                         "rmse", "n_missing")
+
+
+# Ratings that arrived before this instant fit the model; later ones are scored.
+SCORE_CUTOFF_MICROS = 1577836800 * 1_000_000  # 2020-01-01 00:00 UTC
+
+
+def score_new_ratings(spark: SparkSession, tables_dir: str, cutoff_micros: int = SCORE_CUTOFF_MICROS) -> DataFrame:
+    """Fit film and user effects on older arrivals and score later ones.
+
+    Unseen films and users contribute 0. One row: n, n_unseen_user,
+    n_unseen_item, rmse.
+    """
+    ws = Workspace.create(spark, "score_new")
+    table = ws.write(prepared(spark, tables_dir, keep=("loaded_at",)), "prepared")
+    early = F.unix_micros("loaded_at") < F.lit(cutoff_micros)
+    model = fit_effects(table.where(early), ["item_id", "user_id"], 0.0, workspace=ws.sub("fit"))
+    scored = model.attach(table.where(~early))
+    pred = F.lit(model.mu) + F.coalesce(F.col("_b0"), F.lit(0.0)) + F.coalesce(F.col("_b1"), F.lit(0.0))
+    err = pred - F.col("rating")
+    return scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_b1").isNull()).alias("n_unseen_user"),
+                      F.count_if(F.col("_b0").isNull()).alias("n_unseen_item"),
+                      F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
+def recommend_top_items(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Ten unrated films per user with the highest film-plus-user prediction."""
+    split = _split(spark, tables_dir)
+    _, _, model = tuned(split)
+    item_user = EffectModel(mu=model.mu, n=model.n, keys=model.keys[:2], lam=model.lam,
+                            tables=model.tables[:2], table_rows=model.table_rows[:2])
+    recs = recommend(split.train, item_user, split.workspace.sub("recommend"), n)
+    return split.workspace.write(recs, "recommendations")
