@@ -9,10 +9,13 @@ For keys k1..kK and shrinkage lambda, fitted in one pass in key order:
 
 NULL is a key value of its own. Each stage is one join chain and one grouped
 aggregate; every effect table is written to the workspace before the next
-stage, so lineage stays flat and later joins see the table's true size. An
-effect table is broadcast only when its row count is within the checked
-limit; user and film tables grow with the data and otherwise take a shuffle
-join, where adaptive execution splits hot keys.
+stage, so lineage stays flat and later joins see the table's true size. The
+planner broadcasts a written table only when its size is under
+``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks it
+at run time); user and film tables grow with the data and otherwise take a
+shuffle join, where adaptive execution splits hot keys. A caller that knows
+a table's row count can pass it to force the checked broadcast of
+``ratekit.operators.joins.lookup``.
 
 ``fit_effect_grid`` fits the same model for a whole grid of lambdas at once:
 each effect table holds an array with one effect per lambda, so a sweep costs
@@ -56,7 +59,7 @@ class EffectModel:
     keys: list[str]
     lam: float
     tables: list[DataFrame] = field(default_factory=list)
-    table_rows: list[int] = field(default_factory=list)
+    table_rows: list[int | None] = field(default_factory=list)
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     def attach(self, df: DataFrame, upto: int | None = None) -> DataFrame:
@@ -126,9 +129,8 @@ def fit_effects(train: DataFrame, keys: list[str], lam: float = 0.0, label: str
         table = (scored.groupBy(k)
                  .agg(F.sum(resid).alias("_s"), F.count(F.lit(1)).alias("n"))
                  .select(k, (F.col("_s") / (F.col("n") + F.lit(float(lam)))).alias("effect"), "n"))
-        table = ws.write(table, f"{name}_{i + 1}_{k}")
-        model.tables.append(table)
-        model.table_rows.append(table.count())
+        model.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
+        model.table_rows.append(None)
     return model
 
 
@@ -141,7 +143,7 @@ class EffectGrid:
     keys: list[str]
     lambdas: list[float]
     tables: list[DataFrame] = field(default_factory=list)
-    table_rows: list[int] = field(default_factory=list)
+    table_rows: list[int | None] = field(default_factory=list)
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     def attach(self, df: DataFrame, upto: int | None = None) -> DataFrame:
@@ -193,7 +195,6 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], lab
             sums.append(F.sum(resid).alias(f"_s{j}"))
         agg = scored.groupBy(k).agg(*sums, F.count(F.lit(1)).alias("n"))
         effects = F.array(*[F.col(f"_s{j}") / (F.col("n") + F.lit(float(lam))) for j, lam in enumerate(lambdas)])
-        table = ws.write(agg.select(k, effects.alias("effects"), "n"), f"{name}_{i + 1}_{k}")
-        grid.tables.append(table)
-        grid.table_rows.append(table.count())
+        grid.tables.append(ws.write(agg.select(k, effects.alias("effects"), "n"), f"{name}_{i + 1}_{k}"))
+        grid.table_rows.append(None)
     return grid

@@ -94,15 +94,22 @@ def order_statistics(df: DataFrame, value: str, wanted: dict[tuple, set[int]],
                             new_active[(key, r)] = (float(h["lo"]), float(h["hi"]), cum)
                         break
                     cum += h["n"]
-        for key, r, lo, hi, below in fetch:
-            vals = (data.where(_series_filter(by, key) & F.col(value).between(lo, hi))
-                    .groupBy(value).count().collect())
-            cum = below
-            for v in sorted(vals, key=lambda x: x[value]):
-                if cum + v["count"] >= r:
-                    found[key][r] = float(v[value])
-                    break
-                cum += v["count"]
+        if fetch:
+            # one pass resolves every small bucket: its values are fetched with counts
+            wanted_rows = F.lit(False)
+            for key, _, lo, hi, _ in fetch:
+                wanted_rows = wanted_rows | (_series_filter(by, key) & F.col(value).between(lo, hi))
+            fetched = data.where(wanted_rows).groupBy(*by, value).count().collect()
+            values = defaultdict(list)
+            for v in fetched:
+                values[_series_key(v, by)].append((float(v[value]), v["count"]))
+            for key, r, lo, hi, below in fetch:
+                cum = below
+                for v, c in sorted(x for x in values[key] if lo <= x[0] <= hi):
+                    if cum + c >= r:
+                        found[key][r] = v
+                        break
+                    cum += c
         active = new_active
     if active:
         raise RuntimeError("quantile search did not converge")
@@ -141,3 +148,26 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
             qs.append(a + (p - lo_r) * (b - a))
         out[key]["q"] = qs
     return out
+
+
+def quantiles_from_counts(value_counts: list[tuple[float, int]], probs: list[float]) -> list[float] | None:
+    """Exact interpolated quantiles from (value, count) pairs of a small domain."""
+    pairs = sorted(value_counts)
+    m = sum(c for _, c in pairs)
+    if m == 0:
+        return None
+
+    def at(rank: int) -> float:
+        cum = 0
+        for v, c in pairs:
+            cum += c
+            if cum >= rank:
+                return v
+        return pairs[-1][0]
+    out = []
+    for q in probs:
+        pos = 1 + q * (m - 1)
+        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+        a, b = at(lo), at(hi)
+        out.append(a + (pos - lo) * (b - a))
+    return out

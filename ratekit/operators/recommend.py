@@ -34,7 +34,7 @@ def recommend(train: DataFrame, model: EffectModel, workspace: Workspace, n: int
     items = model.tables[0].select(item, F.col("effect").alias("b_item"))
     users = model.tables[1].select(user, F.col("effect").alias("b_user"))
     ranked = global_positions(items, [F.desc("b_item"), F.asc(item)], workspace, "item_rank")
-    n_items = model.table_rows[0]
+    n_items = items.count()
     pairs = workspace.write(train.select(user, item).distinct(), "rated_pairs")
     rated_pos = pairs.join(ranked.select(item, "pos"), item).select(user, "pos")
     reach = pairs.groupBy(user).agg(F.least(F.count(F.lit(1)) + n, F.lit(n_items)).alias("_reach"))

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratekit.operators.joins import lookup
-from ratekit.operators.quantiles import exact_quantiles
+from ratekit.operators.quantiles import exact_quantiles, quantiles_from_counts
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 PREFIX_STEP = 3          # hex characters added per refinement level (4096 buckets)
 MAX_RANKED_ROWS = 200_000  # rows of one straddling bucket ranked in one task
+MAX_LABEL_GROUPS = 100_000  # (label value, prefix) groups collected for a small label domain
 
 
 def hash_text(seed: int | str, cols: list[str]) -> Column:
@@ -56,13 +57,19 @@ class _Boundary:
     take_all: bool = False
 
 
-def _find_boundaries(work: DataFrame, p: float) -> dict[int, _Boundary]:
-    """Locate, per stratum, the hash prefix that straddles ceil(n * p)."""
+def _first_level(work: DataFrame) -> dict[int, list[tuple[str, int]]]:
+    """Row counts per stratum and leading hash characters."""
     level = (work.groupBy("_stratum", F.substring("_h", 1, PREFIX_STEP).alias("_b"))
              .count().collect())
     by_stratum: dict[int, list] = {}
     for r in level:
         by_stratum.setdefault(r["_stratum"], []).append((r["_b"], r["count"]))
+    return by_stratum
+
+
+def _find_boundaries(work: DataFrame, p: float,
+                     by_stratum: dict[int, list[tuple[str, int]]]) -> dict[int, _Boundary]:
+    """Locate, per stratum, the hash prefix that straddles ceil(n * p)."""
     out = {}
     for s, buckets in by_stratum.items():
         n = sum(c for _, c in buckets)
@@ -74,7 +81,6 @@ def _find_boundaries(work: DataFrame, p: float) -> dict[int, _Boundary]:
             out[s] = _Boundary(prefix=None, quota=0, take_all=True)
             continue
         need, length = k, PREFIX_STEP
-        prefix_base = ""
         while True:
             cum = 0
             chosen = None
@@ -89,14 +95,42 @@ def _find_boundaries(work: DataFrame, p: float) -> dict[int, _Boundary]:
                 out[s] = _Boundary(prefix=b, quota=need)
                 break
             # refine inside the straddling bucket with a longer prefix
-            prefix_base, length = b, length + PREFIX_STEP
-            rows = (work.where((F.col("_stratum") == s) & F.col("_h").startswith(prefix_base))
+            length += PREFIX_STEP
+            rows = (work.where((F.col("_stratum") == s) & F.col("_h").startswith(b))
                     .groupBy(F.substring("_h", 1, length).alias("_b")).count().collect())
-            # buckets below ``prefix_base`` inside this stratum are already counted in ``cum``
             buckets = [(r["_b"], r["count"]) for r in rows]
     return out
 
 
+def _cuts_and_counts(df: DataFrame, label: str, hashed: DataFrame):
+    """Cuts and first-level bucket counts, from one aggregate when the label domain is small.
+
+    Ratings take a handful of values, so counting rows per (label value, hash
+    prefix) gives both the exact quartiles and each stratum's prefix counts
+    in a single pass. A label with many distinct values falls back to the
+    quantile search and a second counting pass.
+    """
+    groups = (hashed.where(F.col(label).isNotNull())
+              .groupBy(F.col(label).alias("_v"), F.substring("_h", 1, PREFIX_STEP).alias("_b"))
+              .count().limit(MAX_LABEL_GROUPS + 1).collect())
+    if len(groups) <= MAX_LABEL_GROUPS:
+        totals: dict[float, int] = {}
+        for g in groups:
+            totals[float(g["_v"])] = totals.get(float(g["_v"]), 0) + g["count"]
+        q = quantiles_from_counts(list(totals.items()), QUARTILES)
+        cuts = sorted(set(q)) if q else []
+        interior = cuts[1:-1]
+        by_stratum: dict[int, dict[str, int]] = {}
+        for g in groups:
+            s = sum(1 for c in interior if float(g["_v"]) > c)
+            bucket = by_stratum.setdefault(s, {})
+            bucket[g["_b"]] = bucket.get(g["_b"], 0) + g["count"]
+        return cuts, {s: list(b.items()) for s, b in by_stratum.items()}
+    cuts = strata_cuts(df, label)
+    work = hashed.withColumn("_stratum", stratum_of(label, cuts))
+    return cuts, _first_level(work)
+
+
 def stratified_split(df: DataFrame, label: str = "rating", hash_cols: tuple[str, ...] = ("rating_id",),
                      order_cols: tuple[str, ...] = ("rating_id", "genres", "year_release"),
                      p: float = 0.1, seed: int = 1, split_col: str = "split",
@@ -110,9 +144,10 @@ def stratified_split(df: DataFrame, label: str = "rating", hash_cols: tuple[str,
     """
     if not 0 <= p <= 1:
         raise ValueError("p must lie in [0, 1]")
-    cuts = strata_cuts(df, label)
-    work = df.withColumns({"_stratum": stratum_of(label, cuts), "_h": hash_text(seed, list(hash_cols))})
-    bounds = _find_boundaries(work, p)
+    hashed = df.withColumn("_h", hash_text(seed, list(hash_cols)))
+    cuts, first = _cuts_and_counts(df, label, hashed)
+    work = hashed.withColumn("_stratum", stratum_of(label, cuts))
+    bounds = _find_boundaries(work, p, first)
     taken = F.lit(False)
     on_edge = F.lit(False)
     quota = F.lit(0)

@@ -237,7 +237,7 @@ def load_model(spark: SparkSession, folder: str) -> EffectModel:
     keys = meta["keys"].split(",") if meta["keys"] else []
     tables = [ws.read(f"effects_{i}_{k}") for i, k in enumerate(keys, start=1)]
     return EffectModel(mu=float(meta["mu"]), n=int(meta["n"]), keys=keys, lam=float(meta["lambda"]),
-                       tables=tables, table_rows=[t.count() for t in tables])
+                       tables=tables, table_rows=[None] * len(tables))
 
 
 def final_model(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> tuple[Workspace, EffectModel]:

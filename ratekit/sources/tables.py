@@ -8,9 +8,23 @@ RATING_EVENTS_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at"
 FILMS_COLUMNS = ["item_id", "title", "genres"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one small file is read by a single task, which would
+    then run every narrow step after it alone. Large inputs already have
+    many splits and are left as they are, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # hashing every column is deterministic on a retry without sorting first
+    return df.repartition(cores, *df.columns)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_rating_events(spark: SparkSession, folder: str) -> DataFrame:
