@@ -8,35 +8,37 @@ RATING_EVENTS_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at"
 FILMS_COLUMNS = ["item_id", "title", "genres"]
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one small file is read by a single task, which would
     then run every narrow step after it alone. Large inputs already have
     many splits and are left as they are, so this adds no shuffle at scale.
+    Hashing on ``key`` is deterministic on a retry and lets the planner
+    prune every other unused column.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    # hashing every column is deterministic on a retry without sorting first
-    return df.repartition(cores, *df.columns)
+    return df.repartition(cores, key)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, key: str | None = None) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``, spread on ``key`` if small."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df, key) if key else df
 
 
 def read_rating_events(spark: SparkSession, folder: str) -> DataFrame:
     """The rating log: one row per delivered rating (repeats included)."""
-    return read_table(spark, folder, "rating_events").select(*RATING_EVENTS_COLUMNS)
+    return read_table(spark, folder, "rating_events", "rating_id").select(*RATING_EVENTS_COLUMNS)
 
 
 def read_films(spark: SparkSession, folder: str) -> DataFrame:
     """The film catalogue; an id may be listed more than once."""
-    return read_table(spark, folder, "films").select(*FILMS_COLUMNS)
+    return read_table(spark, folder, "films", "item_id").select(*FILMS_COLUMNS)
 
 
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw text feed stored as a one-column ``line`` table."""
-    return read_table(spark, folder, name).select("line")
+    return read_table(spark, folder, name, "line").select("line")

@@ -20,6 +20,8 @@ def test_no_python_udf_in_core_plans(spark, small):
 def test_scan_prunes_columns(spark, small):
     plan = _plan(catalog.rating_year(spark, small))
     assert "ReadSchema: struct<rating_id:bigint,rated_at:bigint>" in plan
+    plan = _plan(catalog.release_year(spark, small))
+    assert "ReadSchema: struct<item_id:bigint,title:string>" in plan
 
 
 def test_sweep_jobs_do_not_grow_with_grid(spark, small):
