@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +68,33 @@ def best_lambda(curve: DataFrame) -> DataFrame:
     best = (curve.where(F.col("rmse").isNotNull())
             .agg(F.min(F.struct("rmse", "lambda")).alias("b")))
     return best.where(F.col("b").isNotNull()).select(F.col("b.lambda").alias("lambda"), F.col("b.rmse").alias("rmse"))
+
+
+def grid_summary(grid: EffectGrid, holdout: DataFrame, at: int = 0, label: str = "rating"):
+    """One scoring pass giving the full-key curve and every key prefix at grid point ``at``.
+
+    Returns (curve rows [(lambda, rmse, n_missing)], prefix rmses [k = 1..K]).
+    A one-pass fit's first k effect tables are the fit of the first k keys,
+    so the grid also holds the shorter models.
+    """
+    scored = grid.attach(holdout)
+    keys = len(grid.keys)
+    missing = [F.lit(False)]
+    for i in range(keys):
+        missing.append(missing[-1] | F.col(f"_e{i}").isNull())
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.count_if(missing[k]).alias(f"_m{k}") for k in range(1, keys + 1)]
+    for j in range(len(grid.lambdas)):
+        err = grid.prediction(j) - F.col(label)
+        aggs.append(F.sum(F.when(~missing[keys], err * err)).alias(f"_sse{j}"))
+    for k in range(1, keys):
+        err = grid.prediction(at, k) - F.col(label)
+        aggs.append(F.sum(F.when(~missing[k], err * err)).alias(f"_p{k}"))
+    row = scored.agg(*aggs).first()
+    n = row["n"]
+
+    def root(sse, n_missing):
+        return None if n == 0 or n_missing > 0 or sse is None else math.sqrt(sse / n)
+    curve = [(lam, root(row[f"_sse{j}"], row[f"_m{keys}"]), row[f"_m{keys}"]) for j, lam in enumerate(grid.lambdas)]
+    prefixes = [root(row[f"_p{k}"], row[f"_m{k}"]) for k in range(1, keys)] + [curve[at][1]]
+    return curve, prefixes

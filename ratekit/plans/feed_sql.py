@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratekit.plans.model_sql import split_ctes
+from ratekit.plans.model_sql import report_sql, split_ctes
 
 _CLEAN = "regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '')"
 
@@ -76,3 +76,5 @@ lp AS (
 
 LOAD_AND_SPLIT_SQL = ("WITH " + LOAD_CTES +
                       "\nSELECT user_id, item_id, rating, genres, year_release, year_eval, split FROM final")
+
+RATING_REPORT_RUN_SQL = report_sql(LOAD_CTES)

@@ -170,8 +170,13 @@ def best_cte(curve: str = "curve", name: str = "best") -> str:
             f"ORDER BY rmse, \"lambda\" LIMIT 1)")
 
 
-SWEEP_CTES = (SPLIT_CTES + ",\n" + LAMBDAS_CTE + ",\n" + grid_ctes(FINAL_KEYS) + ",\n"
-              + grid_scored_cte(FINAL_KEYS) + ",\n" + curve_cte() + ",\n" + best_cte())
+def sweep_ctes(base: str) -> str:
+    """``base`` (CTEs ending in train, validation and mu) plus the sweep's grid, curve and best."""
+    return (base + ",\n" + LAMBDAS_CTE + ",\n" + grid_ctes(FINAL_KEYS) + ",\n"
+            + grid_scored_cte(FINAL_KEYS) + ",\n" + curve_cte() + ",\n" + best_cte())
+
+
+SWEEP_CTES = sweep_ctes(SPLIT_CTES)
 
 COVERAGE_SPLIT_SQL = "WITH " + SPLIT_CTES + "\nSELECT * FROM final"
 EXPORTED_SPLIT_SQL = ("WITH " + SPLIT_CTES +
@@ -222,17 +227,22 @@ def _prefix_rmse(keys: list[str], prefix: str, upto: int) -> str:
             f"(({pred}) - v.rating))) END FROM validation v CROSS JOIN mu{joins})")
 
 
-MODEL_REPORT_SQL = ("WITH " + SWEEP_CTES + ",\n" + effect_ctes(GENRE_KEYS, 0.0, "eg") + ",\n"
-                    + effect_ctes(FINAL_KEYS, 0.0, "ei") + "\nSELECT * FROM (VALUES\n" + ",\n".join(
-                        [f"(1, 'model_mean', {_prefix_rmse([], 'eg', 0)})"]
-                        + [f"({1 + k}, '{name}', {_prefix_rmse(GENRE_KEYS, 'eg', k)})" for k, name in
-                           enumerate(["model_genre", "model_genre_user", "model_genre_user_release",
-                                      "model_genre_user_release_eval"], start=1)]
-                        + [f"({5 + k}, '{name}', {_prefix_rmse(FINAL_KEYS, 'ei', k)})" for k, name in
-                           enumerate(["model_item", "model_item_user", "model_item_user_release",
-                                      "model_item_user_release_eval"], start=1)]
-                        + ["(10, 'model_regularized', (SELECT rmse FROM best))"])
-                    + "\n) AS r(step, model, rmse)")
+def report_sql(base: str) -> str:
+    """The ten-row model report over the train and validation of ``base``."""
+    return ("WITH " + sweep_ctes(base) + ",\n" + effect_ctes(GENRE_KEYS, 0.0, "eg") + ",\n"
+            + effect_ctes(FINAL_KEYS, 0.0, "ei") + "\nSELECT * FROM (VALUES\n" + ",\n".join(
+                [f"(1, 'model_mean', {_prefix_rmse([], 'eg', 0)})"]
+                + [f"({1 + k}, '{name}', {_prefix_rmse(GENRE_KEYS, 'eg', k)})" for k, name in
+                   enumerate(["model_genre", "model_genre_user", "model_genre_user_release",
+                              "model_genre_user_release_eval"], start=1)]
+                + [f"({5 + k}, '{name}', {_prefix_rmse(FINAL_KEYS, 'ei', k)})" for k, name in
+                   enumerate(["model_item", "model_item_user", "model_item_user_release",
+                              "model_item_user_release_eval"], start=1)]
+                + ["(10, 'model_regularized', (SELECT rmse FROM best))"])
+            + "\n) AS r(step, model, rmse)")
+
+
+MODEL_REPORT_SQL = report_sql(SPLIT_CTES)
 
 RECOMMEND_SQL = ("WITH " + SWEEP_CTES + """,
 bi AS (SELECT g1.item_id, g1.b FROM g1 JOIN best ON g1.lam = best."lambda"),
@@ -275,3 +285,18 @@ SELECT count(*) AS n, count_if(e2.b IS NULL) AS n_unseen_user, count_if(e1.b IS
        sqrt(avg((mu.mu + coalesce(e1.b, 0) + coalesce(e2.b, 0) - v.rating)
                 * (mu.mu + coalesce(e1.b, 0) + coalesce(e2.b, 0) - v.rating))) AS rmse
 FROM later v CROSS JOIN mu LEFT JOIN e1 ON v.item_id = e1.item_id LEFT JOIN e2 ON v.user_id = e2.user_id"""
+
+RMSE_BY_USER_ACTIVITY_SQL = ("WITH " + SWEEP_CTES + """,
+act AS (SELECT user_id, CAST(floor(log10(count(*))) AS INTEGER) AS activity_bin FROM train GROUP BY user_id),
+best_scored AS (SELECT g.* FROM gscored g JOIN best ON g.lam = best."lambda")
+SELECT a.activity_bin, count(DISTINCT s.user_id) AS n_users, count(*) AS n,
+       count_if(s.prediction IS NULL) AS n_missing,
+       CASE WHEN count_if(s.prediction IS NULL) = 0 THEN sqrt(avg((s.prediction - s.rating) * (s.prediction - s.rating))) END
+         AS rmse
+FROM best_scored s LEFT JOIN act a ON s.user_id = a.user_id GROUP BY a.activity_bin""")
+
+ITEM_RATING_STATS_SQL = ("WITH " + SWEEP_CTES + """,
+st AS (SELECT item_id, count(*) AS n, avg(rating) AS mean_rating FROM train GROUP BY item_id),
+b1 AS (SELECT g1.item_id, g1.b FROM g1 JOIN best ON g1.lam = best."lambda")
+SELECT st.item_id, st.n, st.mean_rating, b1.b AS effect, mu.mu + b1.b AS shrunk_mean
+FROM st CROSS JOIN mu LEFT JOIN b1 ON st.item_id = b1.item_id""")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.operators.effects import EffectGrid, EffectModel, fit_effect_grid, fit_effects
-from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda as pick_best, grid_rmse, rmse, rmse_columns
+from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda as pick_best, grid_rmse, grid_summary, rmse, rmse_columns
 from ratekit.operators.recommend import recommend
 from ratekit.plans.datasets import SplitTables, coverage_split, prepared, split_prepared
 from ratekit.workspace import Workspace
@@ -193,13 +193,20 @@ def prefix_rmses(split: SplitTables, keys: list[str], name: str) -> list[DataFra
 
 
 def report(split: SplitTables) -> DataFrame:
-    """Ten rows step, model, rmse in build order, written as a table."""
+    """Ten rows step, model, rmse in build order, written as a table.
+
+    The genre-first models share one fit; the film-first models are the
+    lambda-0 point of the sweep's grid, scored in the same pass as the curve.
+    """
     spark = split.spark
     genre = prefix_rmses(split, GENRE_KEYS, "genre_fit").first()
-    item = prefix_rmses(split, ITEM_KEYS, "item_fit").first()
-    best = pick_best(sweep(split)).first()
-    values = [genre["rmse_0"]] + [genre[f"rmse_{k}"] for k in range(1, 5)] + \
-        [item[f"rmse_{k}"] for k in range(1, 5)] + [None if best is None else best["rmse"]]
+    grid = fit_effect_grid(split.train, ITEM_KEYS, LAMBDA_GRID, workspace=split.workspace.sub("sweep"))
+    curve, item_prefixes = grid_summary(grid, split.validation, at=LAMBDA_GRID.index(0.0))
+    curve_df = spark.createDataFrame(curve, "lambda double, rmse double, n_missing bigint")
+    split.workspace.write(curve_df, "sweep_curve")
+    best = pick_best(curve_df).first()
+    values = [genre["rmse_0"]] + [genre[f"rmse_{k}"] for k in range(1, 5)] + item_prefixes + \
+        [None if best is None else best["rmse"]]
     rows = [(i + 1, name, None if v is None else float(v)) for i, ((name, _), v) in enumerate(zip(REPORT_MODELS, values))]
     table = spark.createDataFrame(rows, "step int, model string, rmse double")
     return split.workspace.write(table, "report")
@@ -303,3 +310,34 @@ def recommend_top_items(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
                             tables=model.tables[:2], table_rows=model.table_rows[:2])
     recs = recommend(split.train, item_user, split.workspace.sub("recommend"), n)
     return split.workspace.write(recs, "recommendations")
+
+
+def rmse_by_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation error of the tuned model per decade of the user's train activity.
+
+    A user with n train ratings falls in bin floor(log10(n)): 0 for 1-9
+    ratings, 1 for 10-99, and so on. Rows: activity_bin, n_users, n, n_missing,
+    rmse. The per-user counts are an aggregate joined to validation by user.
+    """
+    split = _split(spark, tables_dir)
+    _, model = _tuned(split)
+    activity = split.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    binned = activity.select("user_id", F.floor(F.log10("_n")).cast("int").alias("activity_bin"))
+    scored = model.transform(split.validation.join(binned, "user_id", "left"))
+    return scored.groupBy("activity_bin").agg(F.count_distinct("user_id").alias("n_users"), *rmse_columns()) \
+        .select("activity_bin", "n_users", "n", "n_missing", "rmse")
+
+
+def item_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film in train: ratings, mean rating, and its shrunk effect in the tuned model.
+
+    ``shrunk_mean`` is mu plus the film effect, the model's rating for the
+    film before user and year terms; films with few ratings are pulled
+    toward mu.
+    """
+    split = _split(spark, tables_dir)
+    _, model = _tuned(split)
+    stats = split.train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+    effect = model.tables[0].select("item_id", "effect")
+    return (stats.join(effect, "item_id", "left")
+            .select("item_id", "n", "mean_rating", "effect", (F.lit(model.mu) + F.col("effect")).alias("shrunk_mean")))
