@@ -209,7 +209,7 @@ def report(split: SplitTables) -> DataFrame:
         [None if best is None else best["rmse"]]
     rows = [(i + 1, name, None if v is None else float(v)) for i, ((name, _), v) in enumerate(zip(REPORT_MODELS, values))]
     table = spark.createDataFrame(rows, "step int, model string, rmse double")
-    return split.workspace.write(table, "report")
+    return split.workspace.write(table, "report").orderBy("step")
 
 
 def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
