@@ -20,6 +20,15 @@ a table's row count can pass it to force the checked broadcast of
 ``fit_effect_grid`` fits the same model for a whole grid of lambdas at once:
 each effect table holds an array with one effect per lambda, so a sweep costs
 one aggregate per key instead of one per key and lambda.
+
+Trailing keys with few value combinations (release and rating years, say)
+are fitted from a grouped table instead of the rows: one pass sums the
+residuals left by the earlier keys per combination of the trailing keys, and
+every later stage reads only that small table. The sum over rows of
+(residual - later effect) is the group's residual sum minus its row count
+times the effect, so the result is the same while the large film and user
+tables are joined to the rows once instead of once per later key. The cut is
+chosen from approximate distinct counts taken in the same job as mu.
 """
 
 from __future__ import annotations
@@ -33,16 +42,39 @@ from ratekit.operators.joins import MAX_BROADCAST_ROWS, lookup
 from ratekit.workspace import Workspace
 
 ON_UNSEEN = ("null", "zero")
+# Trailing keys whose value combinations number at most this are fitted from a grouped table.
+MAX_TAIL_GROUPS = 200_000
 
 
-def _global_mean(train: DataFrame, label: str) -> tuple[float, int]:
-    row = train.agg(F.avg(label).alias("mu"), F.count(F.lit(1)).alias("n"),
-                    F.count(label).alias("n_label")).first()
+def _train_stats(train: DataFrame, label: str, keys: list[str]) -> tuple[float, int, list[int]]:
+    """mu, row count and approximate distinct counts of the keys, in one job."""
+    row = train.agg(F.avg(label).alias("mu"), F.count(F.lit(1)).alias("n"), F.count(label).alias("n_label"),
+                    *[F.approx_count_distinct(k).alias(f"_d{i}") for i, k in enumerate(keys)]).first()
     if row["n"] == 0:
         raise ValueError("cannot fit on an empty table")
     if row["n_label"] != row["n"]:
         raise ValueError(f"{label} has NULL values; drop or fill them before fitting")
-    return float(row["mu"]), int(row["n"])
+    return float(row["mu"]), int(row["n"]), [int(row[f"_d{i}"]) for i in range(len(keys))]
+
+
+def _global_mean(train: DataFrame, label: str) -> tuple[float, int]:
+    mu, n, _ = _train_stats(train, label, [])
+    return mu, n
+
+
+def tail_cut(distinct: list[int], limit: int = MAX_TAIL_GROUPS) -> int:
+    """First key index from which the remaining keys are fitted from a grouped table.
+
+    Returns len(distinct) when no such tail of two or more keys exists. Each
+    count gets one more for a possible NULL value.
+    """
+    for k in range(len(distinct) - 1):
+        combos = 1.0
+        for d in distinct[k:]:
+            combos *= d + 1
+        if combos <= limit:
+            return k
+    return len(distinct)
 
 
 def _check_lambda(lam: float) -> None:
@@ -115,22 +147,44 @@ class EffectModel:
 
 def fit_effects(train: DataFrame, keys: list[str], lam: float = 0.0, label: str = "rating",
                 workspace: Workspace | None = None, name: str = "effects",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> EffectModel:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, max_tail_groups: int = MAX_TAIL_GROUPS) -> EffectModel:
     """Fit mu and one (shrunk) effect table per key, in the order given."""
     _check_lambda(lam)
-    mu, n = _global_mean(train, label)
+    mu, n, distinct = _train_stats(train, label, list(keys))
     ws = workspace or Workspace.create(train.sparkSession, name)
     model = EffectModel(mu=mu, n=n, keys=list(keys), lam=float(lam), max_broadcast_rows=max_broadcast_rows)
-    for i, k in enumerate(keys):
+    cut = tail_cut(distinct, max_tail_groups)
+    shrink = F.lit(float(lam))
+    for i, k in enumerate(keys[:cut]):
         scored = model.attach(train, i)
         resid = F.col(label) - F.lit(mu)
         for j in range(i):
             resid = resid - F.col(f"_b{j}")
         table = (scored.groupBy(k)
                  .agg(F.sum(resid).alias("_s"), F.count(F.lit(1)).alias("n"))
-                 .select(k, (F.col("_s") / (F.col("n") + F.lit(float(lam)))).alias("effect"), "n"))
+                 .select(k, (F.col("_s") / (F.col("n") + shrink)).alias("effect"), "n"))
         model.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
         model.table_rows.append(None)
+    if cut < len(keys):
+        tail = list(keys[cut:])
+        scored = model.attach(train, cut)
+        resid = F.col(label) - F.lit(mu)
+        for j in range(cut):
+            resid = resid - F.col(f"_b{j}")
+        groups = ws.write(scored.groupBy(*tail).agg(F.sum(resid).alias("_s"), F.count(F.lit(1)).alias("_n")),
+                          f"{name}_tail")
+        for i in range(cut, len(keys)):
+            k = keys[i]
+            g = groups
+            later = F.lit(0.0)
+            for j in range(cut, i):
+                g = lookup(g, model.tables[j].select(keys[j], F.col("effect").alias(f"_b{j}")), keys[j])
+                later = later + F.col(f"_b{j}")
+            table = (g.groupBy(k)
+                     .agg(F.sum(F.col("_s") - F.col("_n") * later).alias("_s"), F.sum("_n").alias("n"))
+                     .select(k, (F.col("_s") / (F.col("n") + shrink)).alias("effect"), "n"))
+            model.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
+            model.table_rows.append(None)
     return model
 
 
@@ -172,7 +226,8 @@ class EffectGrid:
 
 def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], label: str = "rating",
                     workspace: Workspace | None = None, name: str = "grid",
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> EffectGrid:
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                    max_tail_groups: int = MAX_TAIL_GROUPS) -> EffectGrid:
     """Fit the keyed model for every lambda of ``lambdas`` in one pass per key.
 
     Stage k joins the earlier array tables once and aggregates one residual
@@ -181,20 +236,48 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], lab
     """
     for lam in lambdas:
         _check_lambda(lam)
-    mu, n = _global_mean(train, label)
+    mu, n, distinct = _train_stats(train, label, list(keys))
     ws = workspace or Workspace.create(train.sparkSession, name)
     grid = EffectGrid(mu=mu, n=n, keys=list(keys), lambdas=[float(x) for x in lambdas],
                       max_broadcast_rows=max_broadcast_rows)
-    for i, k in enumerate(keys):
+    cut = tail_cut(distinct, max_tail_groups)
+    m = len(lambdas)
+
+    def residual(j: int, upto: int) -> Column:
+        resid = F.col(label) - F.lit(mu)
+        for e in range(upto):
+            resid = resid - F.col(f"_e{e}")[j]
+        return resid
+
+    def effects_of(sums: list[Column]) -> Column:
+        return F.array(*[s / (F.col("n") + F.lit(float(lam))) for s, lam in zip(sums, lambdas)])
+
+    for i, k in enumerate(keys[:cut]):
         scored = grid.attach(train, i)
-        sums = []
-        for j in range(len(lambdas)):
-            resid = F.col(label) - F.lit(mu)
-            for e in range(i):
-                resid = resid - F.col(f"_e{e}")[j]
-            sums.append(F.sum(resid).alias(f"_s{j}"))
-        agg = scored.groupBy(k).agg(*sums, F.count(F.lit(1)).alias("n"))
-        effects = F.array(*[F.col(f"_s{j}") / (F.col("n") + F.lit(float(lam))) for j, lam in enumerate(lambdas)])
-        grid.tables.append(ws.write(agg.select(k, effects.alias("effects"), "n"), f"{name}_{i + 1}_{k}"))
+        agg = scored.groupBy(k).agg(*[F.sum(residual(j, i)).alias(f"_s{j}") for j in range(m)],
+                                    F.count(F.lit(1)).alias("n"))
+        table = agg.select(k, effects_of([F.col(f"_s{j}") for j in range(m)]).alias("effects"), "n")
+        grid.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
         grid.table_rows.append(None)
+    if cut < len(keys):
+        tail = list(keys[cut:])
+        scored = grid.attach(train, cut)
+        groups = ws.write(scored.groupBy(*tail).agg(*[F.sum(residual(j, cut)).alias(f"_s{j}") for j in range(m)],
+                                                    F.count(F.lit(1)).alias("_n")), f"{name}_tail")
+        for i in range(cut, len(keys)):
+            k = keys[i]
+            g = groups
+            for e in range(cut, i):
+                g = lookup(g, grid.tables[e].select(keys[e], F.col("effects").alias(f"_e{e}")), keys[e])
+
+            def later(j: int) -> Column:
+                total = F.lit(0.0)
+                for e in range(cut, i):
+                    total = total + F.col(f"_e{e}")[j]
+                return total
+            agg = g.groupBy(k).agg(*[F.sum(F.col(f"_s{j}") - F.col("_n") * later(j)).alias(f"_s{j}")
+                                     for j in range(m)], F.sum("_n").alias("n"))
+            table = agg.select(k, effects_of([F.col(f"_s{j}") for j in range(m)]).alias("effects"), "n")
+            grid.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
+            grid.table_rows.append(None)
     return grid

@@ -292,7 +292,7 @@ def score_new_ratings(spark: SparkSession, tables_dir: str, cutoff_micros: int =
     """
     ws = Workspace.create(spark, "score_new")
     table = ws.write(prepared(spark, tables_dir, keep=("loaded_at",)), "prepared")
-    early = F.unix_micros("loaded_at") < F.lit(cutoff_micros)
+    early = F.col("loaded_at") < F.timestamp_micros(F.lit(cutoff_micros))
     model = fit_effects(table.where(early), ["item_id", "user_id"], 0.0, workspace=ws.sub("fit"))
     scored = model.attach(table.where(~early))
     pred = F.lit(model.mu) + F.coalesce(F.col("_b0"), F.lit(0.0)) + F.coalesce(F.col("_b1"), F.lit(0.0))

@@ -111,3 +111,32 @@ def test_prefix_scoring_equals_shorter_fits(spark, tables, scratch):
                        for k in range(3)]).first()
     assert [row["r0"], row["r1"], row["r2"]] == pytest.approx([1.322876, 0.866025, 0.735980], abs=1e-6)
     assert math.isfinite(row["r2"])
+
+
+def test_grouped_tail_equals_row_stages(spark, scratch):
+    from ratekit.workspace import Workspace
+    rows = [(u, i, float(1 + (u * 3 + i * 7) % 9) / 2, None if (u + i) % 5 == 0 else 1990 + i % 4, 2000 + u % 3)
+            for u in range(1, 30) for i in range(1, 12) if (u * i) % 4 != 1]
+    train = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, year_release int, "
+                                        "year_eval int")
+    keys = ["item_id", "user_id", "year_release", "year_eval"]
+    for lam in (0.0, 2.5):
+        plain = fit_effects(train, keys, lam, workspace=Workspace(spark, f"{scratch}/p{lam}"), max_tail_groups=0)
+        grouped = fit_effects(train, keys, lam, workspace=Workspace(spark, f"{scratch}/g{lam}"),
+                              max_tail_groups=10**9)
+        for i, k in enumerate(keys):
+            a = {r[k]: (r["effect"], r["n"]) for r in plain.tables[i].collect()}
+            b = {r[k]: (r["effect"], r["n"]) for r in grouped.tables[i].collect()}
+            assert a.keys() == b.keys()
+            for key in a:
+                assert a[key][1] == b[key][1]
+                assert a[key][0] == pytest.approx(b[key][0], abs=1e-12)
+    lambdas = [0.0, 1.0, 4.0]
+    g_plain = fit_effect_grid(train, keys, lambdas, workspace=Workspace(spark, scratch + "/gp"), max_tail_groups=0)
+    g_tail = fit_effect_grid(train, keys, lambdas, workspace=Workspace(spark, scratch + "/gt"), max_tail_groups=10**9)
+    for i, k in enumerate(keys):
+        a = {r[k]: r["effects"] for r in g_plain.tables[i].collect()}
+        b = {r[k]: r["effects"] for r in g_tail.tables[i].collect()}
+        assert a.keys() == b.keys()
+        for key in a:
+            assert a[key] == pytest.approx(b[key], abs=1e-12)
