@@ -60,3 +60,23 @@ def parse_film_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
     )
+
+
+def read_feed(spark, path: str) -> DataFrame:
+    """Raw '::' text files as a one-column ``line`` table, blank lines kept.
+
+    The text reader splits lines at LF, CR LF or CR (so ``line`` carries no
+    trailing CR) and reads UTF-8; a file is split across tasks, so a large
+    feed is parsed in parallel.
+    """
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def read_rating_file(spark, path: str) -> DataFrame:
+    """Typed ratings straight from ``user::item::rating::epoch_seconds`` files."""
+    return parse_rating_lines(read_feed(spark, path)).drop("n_fields")
+
+
+def read_film_file(spark, path: str) -> DataFrame:
+    """Catalogue rows straight from ``id::title::genres`` files."""
+    return parse_film_lines(read_feed(spark, path))

@@ -59,3 +59,21 @@ def test_split_text_round_trip(spark, scratch):
     write_text(df, scratch + "/t")
     back = read_text(spark, scratch + "/t").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r[0])
+
+
+def test_raw_files_read_like_the_line_tables(spark, small, scratch):
+    from ratekit.sources.feeds import read_film_file, read_rating_file
+    from ratekit.sources.tables import read_lines
+    for name, reader, parse in (("rating_lines", read_rating_file, parse_rating_lines),
+                                ("film_lines", read_film_file, parse_film_lines)):
+        lines = read_lines(spark, small, name)
+        path = f"{scratch}/{name}"
+        lines.write.text(path)
+        want = parse(lines)
+        if "n_fields" in want.columns:
+            want = want.drop("n_fields")
+
+        def norm(rows):
+            # a file's CR LF ending is a line break, so the stored line has no trailing CR
+            return sorted(tuple(v.rstrip("\r") if isinstance(v, str) else v for v in r) for r in rows)
+        assert norm(reader(spark, path).collect()) == norm(want.collect())
