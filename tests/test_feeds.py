@@ -75,5 +75,6 @@ def test_raw_files_read_like_the_line_tables(spark, small, scratch):
 
         def norm(rows):
             # a file's CR LF ending is a line break, so the stored line has no trailing CR
-            return sorted(tuple(v.rstrip("\r") if isinstance(v, str) else v for v in r) for r in rows)
+            out = [tuple(v.rstrip("\r") if isinstance(v, str) else v for v in r) for r in rows]
+            return sorted(out, key=lambda t: tuple((v is None, "" if v is None else str(v)) for v in t))
         assert norm(reader(spark, path).collect()) == norm(want.collect())
