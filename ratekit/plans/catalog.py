@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratekit.functions.years import epoch_year, release_year as title_year
 from ratekit.operators import history

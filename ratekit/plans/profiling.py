@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratekit.operators import profile
 from ratekit.plans.datasets import SplitTables, coverage_split

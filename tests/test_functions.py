@@ -1,7 +1,6 @@
 """Scalar rules: release year by position, UTC years, strict number readers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratekit.functions import decimal_number, epoch_year, release_year, whole_number, whole_seconds
 

@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from ratekit.operators.split import ensure_coverage, sampled_split, stratified_split, strata_cuts
