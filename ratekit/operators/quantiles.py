@@ -64,14 +64,31 @@ def order_statistics(df: DataFrame, value: str, wanted: dict[tuple, set[int]],
             ranges.setdefault((key, rng[0], rng[1]), []).append(r)
         # one histogram per distinct open range, all in one aggregate
         range_ids = {rk: i for i, rk in enumerate(ranges)}
-        # ranges of one series may overlap; explode over every matching range
-        matches = [F.when(_series_filter(by, key) & F.col(value).between(lo, hi),
-                          F.struct(F.lit(i).alias("rid"),
-                                   F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(hi - lo) * BUCKETS),
-                                           F.lit(BUCKETS - 1)).cast("int").alias("bucket")))
-                   for (key, lo, hi), i in range_ids.items()]
-        hist = (data.select(F.explode(F.filter(F.array(*matches), lambda m: m.isNotNull())).alias("m"), value)
-                .groupBy("m.rid", "m.bucket")
+        def bucket_of(lo: float, hi: float):
+            return F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(hi - lo) * BUCKETS),
+                           F.lit(BUCKETS - 1)).cast("int")
+
+        spans: dict[tuple, list[tuple[float, float]]] = defaultdict(list)
+        for key, lo, hi in range_ids:
+            spans[key].append((lo, hi))
+        disjoint = all(all(a[1] < b[0] for a, b in zip(sorted(v), sorted(v)[1:])) for v in spans.values())
+        if disjoint:
+            # each row lies in at most one open range: one CASE, kept in generated code
+            rid = F.lit(None).cast("int")
+            bucket = F.lit(None).cast("int")
+            for (key, lo, hi), i in range_ids.items():
+                inside = _series_filter(by, key) & F.col(value).between(lo, hi)
+                rid = F.when(inside, F.lit(i)).otherwise(rid)
+                bucket = F.when(inside, bucket_of(lo, hi)).otherwise(bucket)
+            tagged = data.select(rid.alias("rid"), bucket.alias("bucket"), value).where(F.col("rid").isNotNull())
+        else:
+            # nested ranges of one series: a row may feed several histograms
+            matches = [F.when(_series_filter(by, key) & F.col(value).between(lo, hi),
+                              F.struct(F.lit(i).alias("rid"), bucket_of(lo, hi).alias("bucket")))
+                       for (key, lo, hi), i in range_ids.items()]
+            tagged = (data.select(F.explode(F.filter(F.array(*matches), lambda m: m.isNotNull())).alias("m"), value)
+                      .select("m.rid", "m.bucket", value))
+        hist = (tagged.groupBy("rid", "bucket")
                 .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
                 .collect())
         per_range = defaultdict(list)
