@@ -55,7 +55,7 @@ class SplitTables:
 
 def write_split(labelled: DataFrame, workspace: Workspace, name: str) -> SplitTables:
     """Write a train/validation labelling as one table partitioned by split."""
-    labelled.write.mode("overwrite").partitionBy("split").parquet(workspace.path(name))
+    labelled.write.partitionBy("split").parquet(workspace.path(name))
     return SplitTables(workspace, workspace.path(name))
 
 

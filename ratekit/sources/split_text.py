@@ -39,7 +39,8 @@ def to_lines(df: DataFrame) -> DataFrame:
 
 
 def write_text(df: DataFrame, path: str) -> None:
-    to_lines(df).write.mode("overwrite").text(path)
+    """Write ``df`` as a new text folder at ``path`` (an existing folder is an error)."""
+    to_lines(df).write.text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -55,9 +55,12 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite",
+    def write(self, df: DataFrame, name: str, mode: str = "errorifexists",
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back."""
+        """Write ``df`` as a new table ``name`` and return the table read back.
+
+        Tables are never overwritten: every run writes to names of its own.
+        """
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
