@@ -300,3 +300,12 @@ st AS (SELECT item_id, count(*) AS n, avg(rating) AS mean_rating FROM train GROU
 b1 AS (SELECT g1.item_id, g1.b FROM g1 JOIN best ON g1.lam = best."lambda")
 SELECT st.item_id, st.n, st.mean_rating, b1.b AS effect, mu.mu + b1.b AS shrunk_mean
 FROM st CROSS JOIN mu LEFT JOIN b1 ON st.item_id = b1.item_id""")
+
+RMSE_BY_FILM_ACTIVITY_SQL = ("WITH " + SWEEP_CTES + """,
+act AS (SELECT item_id, CAST(floor(log10(count(*))) AS INTEGER) AS activity_bin FROM train GROUP BY item_id),
+best_scored AS (SELECT g.* FROM gscored g JOIN best ON g.lam = best."lambda")
+SELECT a.activity_bin, count(DISTINCT s.item_id) AS n_items, count(*) AS n,
+       count_if(s.prediction IS NULL) AS n_missing,
+       CASE WHEN count_if(s.prediction IS NULL) = 0 THEN sqrt(avg((s.prediction - s.rating) * (s.prediction - s.rating))) END
+         AS rmse
+FROM best_scored s LEFT JOIN act a ON s.item_id = a.item_id GROUP BY a.activity_bin""")

@@ -341,3 +341,18 @@ def item_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     effect = model.tables[0].select("item_id", "effect")
     return (stats.join(effect, "item_id", "left")
             .select("item_id", "n", "mean_rating", "effect", (F.lit(model.mu) + F.col("effect")).alias("shrunk_mean")))
+
+
+def rmse_by_film_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation error of the tuned model per decade of the film's train rating count.
+
+    The film-side twin of ``rmse_by_user_activity``: bin floor(log10(n)) of
+    the film's train ratings. Rows: activity_bin, n_items, n, n_missing, rmse.
+    """
+    split = _split(spark, tables_dir)
+    _, model = _tuned(split)
+    activity = split.train.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    binned = activity.select("item_id", F.floor(F.log10("_n")).cast("int").alias("activity_bin"))
+    scored = model.transform(split.validation.join(binned, "item_id", "left"))
+    return scored.groupBy("activity_bin").agg(F.count_distinct("item_id").alias("n_items"), *rmse_columns()) \
+        .select("activity_bin", "n_items", "n", "n_missing", "rmse")
