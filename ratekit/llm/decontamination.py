@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratekit.llm.texts import blocks, runs, span_hashes, utf8, words
+from ratekit.workspace import Workspace
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -130,3 +131,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
         out = out.unionByName(texts.mapInArrow(run, schema))
     return out.withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def drop_matches(docs: DataFrame, items: DataFrame, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents in which no item was found, with all their columns. Documents without an id stay."""
+    found = ws.write(find_items(docs, items, id_col, text_col).select(F.col(id_col).alias("__found")).distinct(), "found")
+    return docs.join(found, docs[id_col] == found["__found"], "left_anti")

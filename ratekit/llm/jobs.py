@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm import decontamination, exact_dedup, quality, sharding, simhash, substring_dedup, token_files, toxicity
+from ratekit.llm import decontamination, exact_dedup, lm_score, pieces, quality, sharding, simhash, substring_dedup, token_files, toxicity
 from ratekit.workspace import Workspace
 
 
@@ -65,3 +65,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how similar the passage is."""
     return decontamination.find_items(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def _model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents, learned from four fifths of them."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 1"
+    found = lm_score.score(documents(spark, tables_dir), _model_path(), Workspace.create(spark, "lm"), f"not ({held_out})")
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids, and the text that these decode to."""
+    path = _model_path()
+    return pieces.decode(pieces.encode(documents(spark, tables_dir), path, Workspace.create(spark, "pieces")), path)

@@ -8,12 +8,15 @@ share of the text's words, so a score does not depend on length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratekit.llm.linear import Ftrl, Sparse, examples, labelled_texts, score_texts, sigmoid
-from ratekit.llm.texts import LOWER, mix, span_hashes, utf8, words
+from ratekit.llm.texts import LOWER, blocks, mix, span_hashes, utf8, words
 
 FEATURE_BITS = 18
 #: Scales the shares, so that FTRL's learning rate and penalty suit them.
@@ -64,8 +67,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
     return Ftrl(1 << FEATURE_BITS, l1=0.02).fit(examples(labelled_texts(docs, labels, label, rows, id_col, text_col), features))
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (id, score from 0 to 1) per document; a text without words gets the score of the bias alone."""
+def _scorer(model: tuple[np.ndarray, float]) -> Callable[[pa.RecordBatch], np.ndarray]:
     weights, bias = model
 
     def run(batch: pa.RecordBatch) -> np.ndarray:
@@ -73,4 +75,21 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_i
         sums = np.concatenate(([0.0], np.cumsum(weights[index].sum(axis=1, dtype=float))))
         return sigmoid(bias + SCALE * (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, np.diff(first)))
 
-    return score_texts(docs, run, id_col, text_col)
+    return run
+
+
+def score(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row (id, score from 0 to 1) per document; a text without words gets the score of the bias alone."""
+    return score_texts(docs, _scorer(model), id_col, text_col)
+
+
+def keep_above(docs: DataFrame, model: tuple[np.ndarray, float], threshold: float, text_col: str = "text") -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns."""
+    scorer = _scorer(model)
+
+    @F.arrow_udf("double")
+    def quality(text: pa.Array) -> pa.Array:
+        found = [scorer(block) for block in blocks(pa.RecordBatch.from_arrays([text], ["text"]), "text")]
+        return pa.array(np.concatenate(found) if found else np.zeros(0))
+
+    return docs.where(quality(F.col(text_col)) >= threshold)
