@@ -9,8 +9,6 @@ White space between words becomes one space, as the vocabulary has no other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,8 @@ from ratekit.workspace import Workspace
 MARK = "▁"
 #: Longer words are cut into parts of so many bytes at most.
 PART_BYTES = 120
+#: Distinct words that one task cuts into pieces.
+TASK_WORDS = 20_000
 
 
 def parts(text: bytes) -> list[bytes]:
@@ -55,54 +55,38 @@ def byte_ids(path: str) -> list[int]:
     return [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def join_symbols(length: int, ranks: dict[tuple[int, int], float]) -> list[int]:
-    """Join neighbouring symbols of a word, best rank and then leftmost first; returns the cuts that are left.
-
-    ``ranks`` holds the pieces of the word's lattice by start and end.
-    """
-    cuts = list(range(length + 1))
-    while True:
-        found = [(rank, i) for i, span in enumerate(zip(cuts, cuts[2:])) if (rank := ranks.get(span)) is not None]
-        if not found:
-            return cuts
-        del cuts[min(found)[1] + 1]
-
-
-def segment(words: DataFrame, path: str) -> DataFrame:
+def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
     """The piece ids of each distinct word: (word, ids)."""
     spark = words.sparkSession
-    table, raw = piece_table(spark, path), byte_ids(path)
+    table, first_byte = piece_table(spark, path), byte_ids(path)[0]
     longest = table.agg(F.max(F.length("piece"))).first()[0]
-    marked = words.select("word", F.translate("word", " ", MARK).alias("text")).repartition("word")
+    # A word grows to dozens of substrings, so the small list of words is spread first; they stay with their word from here on.
+    marked = words.select("word", F.translate("word", " ", MARK).alias("text")).repartition(tasks, "word")
     starts = marked.select("word", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.expr(
+    spans = starts.select("word", "text", "start", F.explode(F.expr(
         f"transform(sequence(1, least({longest}, length(text) - start)), n -> struct(start + n as end, substring(text, start + 1, n) as piece))")).alias("s"))
-    matched = (spans.select("word", "start", "s.end", "s.piece").join(F.broadcast(table), "piece", "left")
-               .where("piece_id is not null or (start = 0 and end = 1)"))  # so that a word without any piece stays
-    lattice = matched.groupBy("word").agg(F.collect_list(F.struct("start", "end", "piece_id", "rank")).alias("edges"))
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            edges, out = batch.column("edges"), []
-            ends = np.cumsum(edges.value_lengths().to_numpy()).tolist()
-            start, end, piece, rank = (c.to_pylist() for c in edges.flatten().flatten())
-            a = 0
-            for word, b in zip(batch.column("word").to_pylist(), ends):
-                known = [k for k in range(a, b) if piece[k] is not None]
-                ids, ranks = {(start[k], end[k]): piece[k] for k in known}, {(start[k], end[k]): rank[k] for k in known}
-                cuts = join_symbols(len(word), ranks)
-                # A character outside the vocabulary becomes its bytes.
-                out.append([i for span in zip(cuts, cuts[1:]) for i in ([ids[span]] if span in ids else [raw[k] for k in word[span[0]:span[1]].encode()])])
-                a = b
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(out, pa.list_(pa.int32()))], ["word", "ids"])
-
-    return lattice.mapInArrow(fold, "word string, ids array<int>")
+    matched = spans.select("word", "text", "start", "s.*").join(F.broadcast(table), "piece", "left").where("piece_id is not null or end = start + 1")
+    lattice = matched.groupBy("word").agg(F.first("text").alias("text"), F.array_sort(F.collect_list(F.struct("rank", "start", "end", "piece_id"))).alias("edges"))
+    # The cuts between symbols start out around every character; each step joins the two symbols whose piece ranks best.
+    cuts = F.expr("""aggregate(slice(sequence(0, length(text)), 2, length(text) - 1), struct(sequence(0, length(text)) as cuts, false as done),
+        (s, step) -> if(s.done, s, transform(array(get(filter(edges, e -> e.end > e.start + 1 and array_position(s.cuts, e.start) > 0
+                and array_position(s.cuts, e.end) = array_position(s.cuts, e.start) + 2), 0)),
+            e -> if(e is null, struct(s.cuts as cuts, true as done),
+                struct(array_remove(s.cuts, get(s.cuts, cast(array_position(s.cuts, e.start) as int))) as cuts, false as done)))[0]),
+        s -> s.cuts)""")
+    # A character outside the vocabulary becomes its bytes.
+    raw = f"""transform(sequence(1, octet_length(substring(text, cuts[i - 1] + 1, 1))),
+        k -> cast(conv(substring(hex(substring(text, cuts[i - 1] + 1, 1)), 2 * k - 1, 2), 16, 10) as int) + {first_byte})"""
+    ids = F.expr(f"""flatten(transform(sequence(1, size(cuts) - 1), i -> transform(
+        filter(edges, e -> e.start = cuts[i - 1] and e.end = cuts[i]), e -> if(e.piece_id is null, {raw}, array(e.piece_id)))[0]))""")
+    return lattice.withColumn("cuts", cuts).select("word", ids.alias("ids"))
 
 
 def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The piece ids of every document: (id, ids). Null and blank texts have none."""
     texts, lists = vocabulary.encode(docs, parts, ws, "false", id_col, text_col)
-    segmented = ws.write(segment(lists.select("word").distinct(), path), "segmented")
+    distinct = ws.write(lists.select("word").distinct(), "words")
+    segmented = ws.write(segment(distinct, path, distinct.count() // TASK_WORDS + 1), "segmented")
 
     def use(left: pa.Table, right: pa.Table) -> pa.Table:
         ids = right.column("ids").combine_chunks()
