@@ -9,6 +9,10 @@ White space between words becomes one space, as the vocabulary has no other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +28,12 @@ PART_BYTES = 120
 TASK_WORDS = 20_000
 
 
-def parts(text: bytes) -> list[bytes]:
-    """A text's words, each opened by a space; the later parts of a long word have none."""
+def parts(text: bytes, marks: bytes = b"") -> list[bytes]:
+    """A text's words, each opened by a space; the later parts of a cut word have none.
+
+    A word is cut before a last character in ``marks`` that follows a Latin
+    letter, so that the list of distinct words stays short.
+    """
     out = []
     for word in text.split():
         word = b" " + word
@@ -35,10 +43,21 @@ def parts(text: bytes) -> list[bytes]:
                 cut -= 1
             out.append(word[:cut])
             word = word[cut:]
-        out.append(word)
+        if word[-1] in marks and word[-2:-1].isalpha():
+            out += (word[:-1], word[-1:])
+        else:
+            out.append(word)
     return out
 
 
+def loose_marks(path: str) -> bytes:
+    """Those of the usual marks that no piece joins to a letter before them."""
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    joined = {b for i in range(model.get_piece_size()) for a, b in pairwise(model.id_to_piece(i)) if a.isalpha()}
+    return "".join(m for m in ".,;:!?" if m not in joined).encode()
+
+
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
     """The vocabulary as (piece, piece_id, rank); the piece of rank 0 is joined first."""
     import sentencepiece
@@ -55,36 +74,52 @@ def byte_ids(path: str) -> list[int]:
     return [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
+def join_symbols(length: int, ranks: dict[tuple[int, int], float]) -> list[int]:
+    """Join neighbouring symbols of a word, the best rank and then the leftmost first, and return the cuts that are left.
+
+    ``ranks`` holds the rank of each piece in the word's lattice by its start and end.
+    """
+    cuts = list(range(length + 1))
+    while True:
+        found = [(ranks[span], i) for i, span in enumerate(zip(cuts, cuts[2:])) if span in ranks]
+        if not found:
+            return cuts
+        del cuts[min(found)[1] + 1]
+
+
 def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
     """The piece ids of each distinct word: (word, ids)."""
     spark = words.sparkSession
-    table, first_byte = piece_table(spark, path), byte_ids(path)[0]
+    table, raw = piece_table(spark, path), byte_ids(path)
     longest = table.agg(F.max(F.length("piece"))).first()[0]
     # A word grows to dozens of substrings, so the small list of words is spread first; they stay with their word from here on.
     marked = words.select("word", F.translate("word", " ", MARK).alias("text")).repartition(tasks, "word")
     starts = marked.select("word", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1)).alias("start"))
-    spans = starts.select("word", "text", "start", F.explode(F.expr(
+    spans = starts.select("word", "start", F.explode(F.expr(
         f"transform(sequence(1, least({longest}, length(text) - start)), n -> struct(start + n as end, substring(text, start + 1, n) as piece))")).alias("s"))
-    matched = spans.select("word", "text", "start", "s.*").join(F.broadcast(table), "piece", "left").where("piece_id is not null or end = start + 1")
-    lattice = matched.groupBy("word").agg(F.first("text").alias("text"), F.array_sort(F.collect_list(F.struct("rank", "start", "end", "piece_id"))).alias("edges"))
-    # The cuts between symbols start out around every character; each step joins the two symbols whose piece ranks best.
-    cuts = F.expr("""aggregate(slice(sequence(0, length(text)), 2, length(text) - 1), struct(sequence(0, length(text)) as cuts, false as done),
-        (s, step) -> if(s.done, s, transform(array(get(filter(edges, e -> e.end > e.start + 1 and array_position(s.cuts, e.start) > 0
-                and array_position(s.cuts, e.end) = array_position(s.cuts, e.start) + 2), 0)),
-            e -> if(e is null, struct(s.cuts as cuts, true as done),
-                struct(array_remove(s.cuts, get(s.cuts, cast(array_position(s.cuts, e.start) as int))) as cuts, false as done)))[0]),
-        s -> s.cuts)""")
-    # A character outside the vocabulary becomes its bytes.
-    raw = f"""transform(sequence(1, octet_length(substring(text, cuts[i - 1] + 1, 1))),
-        k -> cast(conv(substring(hex(substring(text, cuts[i - 1] + 1, 1)), 2 * k - 1, 2), 16, 10) as int) + {first_byte})"""
-    ids = F.expr(f"""flatten(transform(sequence(1, size(cuts) - 1), i -> transform(
-        filter(edges, e -> e.start = cuts[i - 1] and e.end = cuts[i]), e -> if(e.piece_id is null, {raw}, array(e.piece_id)))[0]))""")
-    return lattice.withColumn("cuts", cuts).select("word", ids.alias("ids"))
+    matched = spans.select("word", "start", "s.*").join(F.broadcast(table), "piece", "left").where("piece_id is not null or end = start + 1")
+    lattice = matched.groupBy("word").agg(F.collect_list(F.struct("start", "end", "piece_id", "rank")).alias("edges"))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges, out, a = batch.column("edges"), [], 0
+            start, end, piece, rank = (c.to_pylist() for c in edges.flatten().flatten())
+            for word, b in zip(batch.column("word").to_pylist(), np.cumsum(edges.value_lengths().to_numpy()).tolist()):
+                spans = list(zip(start[a:b], end[a:b]))
+                ids, ranks = dict(zip(spans, piece[a:b])), {span: r for span, r in zip(spans, rank[a:b]) if r is not None}
+                cuts = join_symbols(len(word), ranks)
+                # A character outside the vocabulary becomes its bytes.
+                found = [(ids[span], span) for span in zip(cuts, cuts[1:])]
+                out.append([i for one, (x, y) in found for i in ([one] if one is not None else [raw[k] for k in word[x:y].encode()])])
+                a = b
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(out, pa.list_(pa.int32()))], ["word", "ids"])
+
+    return lattice.mapInArrow(fold, "word string, ids array<int>")
 
 
 def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The piece ids of every document: (id, ids). Null and blank texts have none."""
-    texts, lists = vocabulary.encode(docs, parts, ws, "false", id_col, text_col)
+    texts, lists = vocabulary.encode(docs, partial(parts, marks=loose_marks(path)), ws, "false", id_col, text_col)
     distinct = ws.write(lists.select("word").distinct(), "words")
     segmented = ws.write(segment(distinct, path, distinct.count() // TASK_WORDS + 1), "segmented")
 
