@@ -14,6 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ IDS_FRAME, SEEK_FRAME, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("raw", "<u4"), ("checksum", "<u4")])
 
-#: Distinct words whose ids a task remembers; a full memory starts anew.
-MEMORY = 1 << 20
+#: Distinct words whose ids a Python worker remembers from task to task; a full memory starts anew.
+MEMORY = 600_000
 SPECIAL = b"<|"
 
 
@@ -68,6 +69,12 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's own encoder, kept for its later tasks."""
+    return WordEncoder(path)
+
+
 def _skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
@@ -134,7 +141,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, ws: Workspace, en
     tasks are listed.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, encoder = f"{folder}/{uuid.uuid4().hex}.tokens.zst", WordEncoder(tokenizer)
+        path, encoder = f"{folder}/{uuid.uuid4().hex}.tokens.zst", word_encoder(tokenizer)
         end = b"" if end_id is None else struct.pack("<I", end_id)
 
         def encoded() -> Iterator[tuple[pa.Array, list[bytes]]]:
