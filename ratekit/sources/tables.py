@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 RATING_EVENTS_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "loaded_at"]
 FILMS_COLUMNS = ["item_id", "title", "genres"]
@@ -42,3 +43,11 @@ def read_films(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw text feed stored as a one-column ``line`` table."""
     return read_table(spark, folder, name, "line").select("line")
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything is written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
