@@ -25,8 +25,3 @@ def lookup(df: DataFrame, table: DataFrame, key: str, how: str = "left",
         right = F.broadcast(right)
     joined = df.join(right, df[key].eqNullSafe(right[tmp]), how)
     return joined.drop(tmp) if how not in ("left_semi", "left_anti") else joined
-
-
-def distinct_values(df: DataFrame, key: str) -> DataFrame:
-    """One row per distinct value of ``key`` (NULL kept as a value)."""
-    return df.select(key).distinct()

@@ -127,7 +127,7 @@ def _cuts_and_counts(df: DataFrame, label: str, hashed: DataFrame):
             bucket[g["_b"]] = bucket.get(g["_b"], 0) + g["count"]
         return cuts, {s: list(b.items()) for s, b in by_stratum.items()}
     cuts = strata_cuts(df, label)
-    work = hashed.withColumn("_stratum", stratum_of(label, cuts))
+    work = hashed.where(F.col(label).isNotNull()).withColumn("_stratum", stratum_of(label, cuts))
     return cuts, _first_level(work)
 
 
@@ -139,20 +139,21 @@ def stratified_split(df: DataFrame, label: str = "rating", hash_cols: tuple[str,
 
     Strata are cut at the distinct quartiles of ``label``. In a stratum of n
     rows the first ceil(n * p) rows ordered by md5 of ``'<seed>|<hash_cols>'``,
-    then ``order_cols`` (NULLs first), are the holdout. ``df`` is scanned
+    then ``order_cols`` (NULLs first), are the holdout. Rows without a label
+    belong to no stratum and are labelled ``rest``. ``df`` is scanned
     several times, so pass a materialized table.
     """
     if not 0 <= p <= 1:
         raise ValueError("p must lie in [0, 1]")
     hashed = df.withColumn("_h", hash_text(seed, list(hash_cols)))
     cuts, first = _cuts_and_counts(df, label, hashed)
-    work = hashed.withColumn("_stratum", stratum_of(label, cuts))
+    work = hashed.withColumn("_stratum", F.when(F.col(label).isNotNull(), stratum_of(label, cuts)))
     bounds = _find_boundaries(work, p, first)
     taken = F.lit(False)
     on_edge = F.lit(False)
     quota = F.lit(0)
     for s, b in bounds.items():
-        in_s = F.col("_stratum") == s
+        in_s = F.col("_stratum").eqNullSafe(s)
         if b.take_all:
             taken = taken | in_s
         elif b.prefix is not None:

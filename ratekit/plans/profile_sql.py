@@ -55,3 +55,9 @@ SELECT split, "column", min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_co
        quantile_cont(v, 0.75) AS q3, avg(v) AS mean, max(v) AS max, count_if(v IS NULL) AS n_null
 FROM long GROUP BY split, "column"
 """
+
+GENRE_TOKEN_COUNTS_SQL = "WITH " + SPLIT_CTES + """
+SELECT genre, count(*) AS n FROM (
+  SELECT unnest(list_distinct(string_split(genres, '|'))) AS genre FROM train WHERE genres IS NOT NULL
+  UNION ALL SELECT NULL FROM train WHERE genres IS NULL)
+GROUP BY genre"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratekit.operators import profile
 from ratekit.plans.datasets import SplitTables, coverage_split
@@ -50,6 +51,16 @@ def item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.counts(_train(spark, tables_dir), "item_id")
 
 
+def genre_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings per single genre in train; a rating counts once for each genre of its film.
+
+    The rows are counted per genres text first, so only those few counts are split up.
+    """
+    texts = profile.counts(_train(spark, tables_dir), "genres")
+    single = texts.select(F.explode_outer(F.array_distinct(F.split("genres", r"\|"))).alias("genre"), "n")
+    return single.groupBy("genre").agg(F.sum("n").alias("n"))
+
+
 def user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings per user in train."""
     return profile.counts(_train(spark, tables_dir), "user_id")

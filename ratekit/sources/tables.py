@@ -36,8 +36,12 @@ def read_rating_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_films(spark: SparkSession, folder: str) -> DataFrame:
-    """The film catalogue; an id may be listed more than once."""
-    return read_table(spark, folder, "films", "item_id").select(*FILMS_COLUMNS)
+    """The film catalogue; an id may be listed more than once.
+
+    It is read as it lies: a fixed partitioning would keep the planner from
+    splitting a film that holds a large share of the ratings joined to it.
+    """
+    return read_table(spark, folder, "films").select(*FILMS_COLUMNS)
 
 
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from ratekit.operators import split as split_operators
 from ratekit.operators.split import ensure_coverage, sampled_split, stratified_split, strata_cuts
 
 
@@ -70,3 +71,15 @@ def test_sampled_split_is_repeatable(spark):
     n = df.count()
     k = df.transform(sampled_split).where(F.col("split") == "holdout").count()
     assert abs(k - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
+
+
+def test_missing_labels_are_treated_alike_for_small_and_large_label_domains(spark, monkeypatch):
+    rows = [(i, "g", 2000, None if i % 3 == 0 else float(i % 5)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "rating_id long, genres string, year_release int, rating double")
+
+    def holdout():
+        return sorted(r["rating_id"] for r in stratified_split(df).where("split = 'holdout'").collect())
+
+    few = holdout()
+    monkeypatch.setattr(split_operators, "MAX_LABEL_GROUPS", 1)
+    assert few and all(i % 3 for i in few) and holdout() == few
