@@ -148,7 +148,7 @@ def score(docs: DataFrame, model_path: str, ws: Workspace, learn: str = "true",
     def use(left: pa.Table, right: pa.Table) -> pa.Table:
         seen, logs = right.column("c").to_numpy(), right.column("log10").to_numpy()
         base = np.log10((seen + 0.5) / whole)
-        found = vocabulary.unpack(left.column("codes"))
+        found = vocabulary.unpack(left)
         return pa.table({
             "id": left.column("id"), "learned": left.column("counted"), "n_tokens": pa.array([len(c) + 1 for c in found], pa.int64()),
             "n_known": pa.array([int((seen[c] > 0).sum()) + (ends > 0) for c in found], pa.int64()), "train_tokens": pa.array([total] * len(found), pa.int64()),
@@ -157,4 +157,4 @@ def score(docs: DataFrame, model_path: str, ws: Workspace, learn: str = "true",
 
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return vocabulary.apply_values(texts, lists, weighed, use, schema).withColumnRenamed("id", id_col)
+    return vocabulary.apply_values(texts, lists, weighed, use, schema, ws).withColumnRenamed("id", id_col)

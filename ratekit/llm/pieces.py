@@ -9,8 +9,9 @@ White space between words becomes one space, as the vocabulary has no other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import re
+import string
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -22,40 +23,53 @@ from ratekit.llm import vocabulary
 from ratekit.workspace import Workspace
 
 MARK = "▁"
+#: Opens the parts that continue a word; UTF-8 never has this byte.
+JOINED = b"\xff"
 #: Longer words are cut into parts of so many bytes at most.
 PART_BYTES = 120
 #: Distinct words that one task cuts into pieces.
-TASK_WORDS = 20_000
+TASK_WORDS = 50_000
 
 
-def parts(text: bytes, marks: bytes = b"") -> list[bytes]:
-    """A text's words, each opened by a space; the later parts of a cut word have none.
+def splitter(marks: bytes) -> Callable[[bytes], list[bytes]]:
+    """A function that cuts a text into words, and long words into parts.
 
-    A word is cut before a last character in ``marks`` that follows a Latin
-    letter, so that the list of distinct words stays short.
+    Closing characters in ``marks`` that follow a letter are a part of their own,
+    so that the list of distinct words stays short. Parts that continue a word
+    begin with ``JOINED``.
     """
-    out = []
-    for word in text.split():
-        word = b" " + word
-        while len(word) > PART_BYTES:
-            cut = PART_BYTES
-            while word[cut] & 0xC0 == 0x80:  # not inside a character
-                cut -= 1
-            out.append(word[:cut])
-            word = word[cut:]
-        if word[-1] in marks and word[-2:-1].isalpha():
-            out += (word[:-1], word[-1:])
-        else:
-            out.append(word)
-    return out
+    some = b"[" + re.escape(marks) + b"]"
+    letter = rb"(?:(?<=[A-Za-z].)|(?<=\xc3[\x80-\xbf].))"  # also those from À to ÿ
+    closing = re.compile(some + letter + some + rb"*(?![^ \t-\r])") if marks else None
+
+    def split(text: bytes) -> list[bytes]:
+        found = (closing.sub(b" " + JOINED + rb"\g<0>", text) if closing else text).split()
+        return found if max(map(len, found), default=0) <= PART_BYTES else [part for word in found for part in cut(word)]
+
+    return split
+
+
+def cut(word: bytes) -> Iterator[bytes]:
+    while len(word) > PART_BYTES:
+        end = PART_BYTES
+        while word[end] & 0xC0 == 0x80:  # not inside a character
+            end -= 1
+        yield word[:end]
+        word = JOINED + word[end:]
+    yield word
+
+
+def spell(part: bytes) -> bytes:
+    """A word opened by a space, or the later part of one, which has none."""
+    return part[1:] if part.startswith(JOINED) else b" " + part
 
 
 def loose_marks(path: str) -> bytes:
-    """Those of the usual marks that no piece joins to a letter before them."""
+    """The ASCII punctuation that no piece joins to a letter before it."""
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    joined = {b for i in range(model.get_piece_size()) for a, b in pairwise(model.id_to_piece(i)) if a.isalpha()}
-    return "".join(m for m in ".,;:!?" if m not in joined).encode()
+    joined = {b for i in range(model.get_piece_size()) for a, b in pairwise(model.id_to_piece(i)) if a.isalpha() or a in "×÷"}
+    return "".join(m for m in string.punctuation if m not in joined).encode()
 
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
@@ -74,14 +88,14 @@ def byte_ids(path: str) -> list[int]:
     return [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def join_symbols(length: int, ranks: dict[tuple[int, int], float]) -> list[int]:
+def join_symbols(length: int, ranks: dict[int, int]) -> list[int]:
     """Join neighbouring symbols of a word, the best rank and then the leftmost first, and return the cuts that are left.
 
-    ``ranks`` holds the rank of each piece in the word's lattice by its start and end.
+    ``ranks`` holds the rank of each piece in the word's lattice by 256 times its start plus its end.
     """
     cuts = list(range(length + 1))
     while True:
-        found = [(ranks[span], i) for i, span in enumerate(zip(cuts, cuts[2:])) if span in ranks]
+        found = [(ranks[span], i) for i, span in enumerate([256 * a + b for a, b in zip(cuts, cuts[2:])]) if span in ranks]
         if not found:
             return cuts
         del cuts[min(found)[1] + 1]
@@ -90,27 +104,35 @@ def join_symbols(length: int, ranks: dict[tuple[int, int], float]) -> list[int]:
 def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
     """The piece ids of each distinct word: (word, ids)."""
     spark = words.sparkSession
-    table, raw = piece_table(spark, path), byte_ids(path)
-    longest = table.agg(F.max(F.length("piece"))).first()[0]
+    # No word holds two spaces. The pieces are numbered in the order in which they are joined.
+    table = piece_table(spark, path).where(~F.contains("piece", F.lit(MARK * 2))).toArrow().sort_by([("rank", "ascending"), ("piece_id", "ascending")])
+    by_rank, raw = table.column("piece_id").to_pylist(), byte_ids(path)
+    longest = max(map(len, table.column("piece").to_pylist()))
+    pieces = spark.createDataFrame(list(zip(table.column("piece").to_pylist(), range(len(by_rank)))), "piece string, rank long")
     # A word grows to dozens of substrings, so the small list of words is spread first; they stay with their word from here on.
     marked = words.select("word", F.translate("word", " ", MARK).alias("text")).repartition(tasks, "word")
     starts = marked.select("word", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.expr(
-        f"transform(sequence(1, least({longest}, length(text) - start)), n -> struct(start + n as end, substring(text, start + 1, n) as piece))")).alias("s"))
-    matched = spans.select("word", "start", "s.*").join(F.broadcast(table), "piece", "left").where("piece_id is not null or end = start + 1")
-    lattice = matched.groupBy("word").agg(F.collect_list(F.struct("start", "end", "piece_id", "rank")).alias("edges"))
+    spans = starts.select("word", "text", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("text") - F.col("start")))).alias("n"))
+    matched = (spans.select("word", "start", "n", F.substring("text", F.col("start") + 1, F.col("n")).alias("piece"))
+               .join(F.broadcast(pieces), "piece", "left").where("rank is not null or n = 1"))
+    # An edge is one number: the rank, then the start and the end, which both fit in a byte. Characters without a piece have rank -1.
+    edge = F.coalesce("rank", F.lit(-1)) * 65536 + F.col("start") * 256 + F.col("start") + F.col("n")
+    lattice = matched.groupBy("word").agg(F.collect_list(edge).alias("edges"))
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges, out, a = batch.column("edges"), [], 0
-            start, end, piece, rank = (c.to_pylist() for c in edges.flatten().flatten())
+            flat = edges.flatten().to_numpy()
+            span, rank = (flat & 65535).tolist(), (flat >> 16).tolist()
             for word, b in zip(batch.column("word").to_pylist(), np.cumsum(edges.value_lengths().to_numpy()).tolist()):
-                spans = list(zip(start[a:b], end[a:b]))
-                ids, ranks = dict(zip(spans, piece[a:b])), {span: r for span, r in zip(spans, rank[a:b]) if r is not None}
-                cuts = join_symbols(len(word), ranks)
-                # A character outside the vocabulary becomes its bytes.
-                found = [(ids[span], span) for span in zip(cuts, cuts[1:])]
-                out.append([i for one, (x, y) in found for i in ([one] if one is not None else [raw[k] for k in word[x:y].encode()])])
+                ranks = dict(zip(span[a:b], rank[a:b]))
+                ids = []
+                for x, y in pairwise(join_symbols(len(word), ranks)):
+                    if (found := ranks[x * 256 + y]) >= 0:
+                        ids.append(by_rank[found])
+                    else:  # a character outside the vocabulary becomes its bytes
+                        ids += [raw[k] for k in word[x:y].encode()]
+                out.append(ids)
                 a = b
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(out, pa.list_(pa.int32()))], ["word", "ids"])
 
@@ -119,7 +141,7 @@ def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
 
 def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The piece ids of every document: (id, ids). Null and blank texts have none."""
-    texts, lists = vocabulary.encode(docs, partial(parts, marks=loose_marks(path)), ws, "false", id_col, text_col)
+    texts, lists = vocabulary.encode(docs, splitter(loose_marks(path)), ws, "false", id_col, text_col, spell)
     distinct = ws.write(lists.select("word").distinct(), "words")
     segmented = ws.write(segment(distinct, path, distinct.count() // TASK_WORDS + 1), "segmented")
 
@@ -127,7 +149,7 @@ def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", te
         ids = right.column("ids").combine_chunks()
         flat, bounds = ids.flatten().to_numpy(), np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))
         out = []
-        for codes in vocabulary.unpack(left.column("codes")):
+        for codes in vocabulary.unpack(left):
             size = bounds[codes + 1] - bounds[codes]
             shift = np.repeat(bounds[codes] - np.cumsum(size) + size, size)
             out.append(flat[shift + np.arange(len(shift))])
@@ -135,7 +157,7 @@ def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", te
         return pa.table({"id": left.column("id"), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*out, flat[:0]]), pa.int32()))})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return vocabulary.apply_values(texts, lists, segmented, use, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    return vocabulary.apply_values(texts, lists, segmented, use, f"id {kind}, ids array<int>", ws).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

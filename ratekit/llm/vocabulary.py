@@ -2,8 +2,8 @@
 
 Joining each word of a corpus to a large table of words would shuffle the whole
 corpus word by word. Here a chunk of neighbouring documents lists each of its
-words once. The lists are joined to the table, and each chunk's documents meet
-their list in one group of bounded size.
+words once. Only the lists are shuffled: they are joined to the table and
+written chunk by chunk, and whoever reads a chunk's documents reads its list.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from ratekit.workspace import Workspace
 
 #: A chunk ends once it has so many distinct words or words in all.
 CHUNK_WORDS, CHUNK_LENGTH = 1 << 20, 1 << 25
+#: Codes are stored as three bytes, each in a column of its own, which packs well. A block of texts adds at most 4M codes to a chunk.
+PLANES = ["low", "middle", "high"]
 
 
 class _Codes(dict):
@@ -31,27 +34,29 @@ class _Codes(dict):
 
 
 def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace, counted: str = "true",
-           id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Documents as (chunk, id, counted, codes) and word lists as (chunk, code, word, n).
+           id_col: str = "doc_id", text_col: str = "text", spell: Callable[[bytes], bytes] = bytes) -> tuple[DataFrame, DataFrame]:
+    """Documents as (chunk, id, counted, and the codes' bytes) and word lists as (chunk, code, word, n).
 
-    ``split`` cuts a text into words. ``n`` counts a word in those of the chunk's
+    ``split`` cuts a text into words, and ``spell`` gives the form in which each
+    distinct one is listed. ``n`` counts a word in those of the chunk's
     documents for which the SQL condition ``counted`` holds.
     """
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
-    schema = f"kind string, chunk long, id {kind}, counted boolean, codes binary, code int, word string, n long"
+    schema = f"kind string, chunk long, id {kind}, counted boolean, low binary, middle binary, high binary, code int, word string, n long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, chunk = zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId() << 24
+        chunk = TaskContext.get().partitionId() << 24
         codes, counts, length, id_type = _Codes(), np.zeros(0, np.int64), 0, pa.int64()
 
         def rows(**columns) -> pa.RecordBatch:
             n = len(next(iter(columns.values())))
-            whole = {"kind": pa.string(), "chunk": pa.int64(), "id": id_type, "counted": pa.bool_(), "codes": pa.binary(), "code": pa.int32(), "word": pa.string(), "n": pa.int64()}
+            whole = {"kind": pa.string(), "chunk": pa.int64(), "id": id_type, "counted": pa.bool_(), **dict.fromkeys(PLANES, pa.binary()),
+                     "code": pa.int32(), "word": pa.string(), "n": pa.int64()}
             columns |= {"kind": pa.array(["text" if "id" in columns else "word"] * n), "chunk": pa.array(np.full(n, chunk))}
             return pa.RecordBatch.from_arrays([columns[c].cast(t) if c in columns else pa.nulls(n, t) for c, t in whole.items()], list(whole))
 
         def listed() -> pa.RecordBatch:
-            return rows(code=pa.array(np.arange(len(codes))), word=pa.array(list(codes), pa.binary()), n=pa.array(counts))
+            return rows(code=pa.array(np.arange(len(codes))), word=pa.array(map(spell, codes), pa.binary()), n=pa.array(counts))
 
         for whole in batches:
             id_type = whole.column("id").type
@@ -64,7 +69,7 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
                 more = np.bincount(np.concatenate(learned), minlength=len(codes)) if learned else np.zeros(len(codes), np.int64)
                 more[:len(counts)] += counts
                 counts, length = more, length + sum(map(len, found))
-                yield rows(id=batch.column("id"), counted=batch.column("counted"), codes=pa.array([packer.compress(c.tobytes()) for c in found], pa.binary()))
+                yield rows(id=batch.column("id"), counted=batch.column("counted"), **{plane: pa.array([(c >> 8 * k).astype(np.uint8).tobytes() for c in found], pa.binary()) for k, plane in enumerate(PLANES)})
                 if len(codes) > CHUNK_WORDS or length > CHUNK_LENGTH:
                     yield listed()
                     codes, counts, length, chunk = _Codes(), np.zeros(0, np.int64), 0, chunk + 1
@@ -72,20 +77,38 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
             yield listed()
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(counted), F.lit(False)).alias("counted"))
-    ws.write(texts.mapInArrow(run, schema), "encoded", partition_by=["kind"])
-    return (ws.read("encoded").where("kind = 'text'").select("chunk", "id", "counted", "codes"),
+    texts.mapInArrow(run, schema).write.partitionBy("kind").option("compression", "zstd").parquet(ws.path("encoded"))
+    return (ws.read("encoded").where("kind = 'text'").select("chunk", "id", "counted", *PLANES),
             ws.read("encoded").where("kind = 'word'").select("chunk", "code", "word", "n"))
 
 
-def unpack(codes: pa.ChunkedArray) -> list[np.ndarray]:
-    unpacker = zstandard.ZstdDecompressor()
-    return [np.frombuffer(unpacker.decompress(c), np.uint32) for c in codes.to_pylist()]
+def unpack(texts: pa.Table) -> list[np.ndarray]:
+    """The codes of each text."""
+    planes = zip(*(texts.column(plane).to_pylist() for plane in PLANES))
+    return [sum(np.frombuffer(plane, np.uint8).astype(np.uint32) << 8 * k for k, plane in enumerate(three)) for three in planes]
 
 
-def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Join ``values`` (one row per word) to the word lists, and call ``use`` with a chunk's texts and its values in order of code."""
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return use(left, right.sort_by("code"))
-
+def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str, ws: Workspace) -> DataFrame:
+    """Join ``values`` (one row per word) to the word lists, and call ``use`` with texts of a chunk and the chunk's values in order of code."""
     known = lists.select("chunk", "code", "word").join(values, "word").drop("word")
-    return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(run, schema)
+    folder, none = ws.path("values"), known.drop("chunk").limit(0).toArrow()
+    known.repartition("chunk").sortWithinPartitions("chunk", "code").write.partitionBy("chunk").option("compression", "zstd").parquet(folder)
+
+    def read(chunk: int) -> pa.Table:
+        system, name = fs.FileSystem.from_uri(f"{folder}/chunk={chunk}")
+        if system.get_file_info(name).type == fs.FileType.NotFound:  # texts without words
+            return none
+        return pq.read_table(name, filesystem=system, partitioning=None).sort_by("code")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = right = None
+        for batch in batches:
+            chunks = batch.column("chunk").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a and chunks[a] != held:
+                    held, right = chunks[a], read(chunks[a])
+                if b > a:
+                    yield from use(pa.Table.from_batches([batch.slice(a, b - a)]), right).to_batches()
+
+    return texts.mapInArrow(run, schema)

@@ -103,12 +103,12 @@ def test_pieces_equal_the_library_and_decode(make_docs, ws, tokenizers):
     import sentencepiece
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = [t for t in ODD if t != "long" * 3000] + ["Hello, world!  (again) …", prose(random.Random(5), 300), "x" * 500]
+    texts = [t for t in ODD if t != "long" * 3000] + ["Hello, world!  (again) …", "été*** Wort### (a)... naïve!? «x», Á, snake_case_ 'tis' it's 3.5% ... ,a, b$$$ x-- y) 好,好", "é" * 200 + "," + " b.", prose(random.Random(5), 300), "x" * 500]
     got = {r.doc_id: r for r in pieces.decode(pieces.encode(make_docs(list(enumerate(texts))), path, ws), path).collect()}
     for i, text in enumerate(texts):
         plain = " ".join(w.decode() for w in (text or "").encode().split())
         assert got[i].text == plain
-        if len(plain) != 500:  # words beyond the longest part are cut first
+        if max(map(len, plain.split()), default=0) < 60:  # words beyond the longest part are cut first
             assert got[i].ids == model.encode(plain)
 
 
