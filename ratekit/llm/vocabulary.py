@@ -78,8 +78,9 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(counted), F.lit(False)).alias("counted"))
     texts.mapInArrow(run, schema).write.partitionBy("kind").option("compression", "zstd").parquet(ws.path("encoded"))
-    return (ws.read("encoded").where("kind = 'text'").select("chunk", "id", "counted", *PLANES),
-            ws.read("encoded").where("kind = 'word'").select("chunk", "code", "word", "n"))
+    encoded = docs.sparkSession.read.schema(schema).parquet(ws.path("encoded"))  # an empty table leaves no file to take it from
+    return (encoded.where("kind = 'text'").select("chunk", "id", "counted", *PLANES),
+            encoded.where("kind = 'word'").select("chunk", "code", "word", "n"))
 
 
 def unpack(texts: pa.Table) -> list[np.ndarray]:

@@ -130,6 +130,12 @@ def test_language_model_sums_over_all_segmentations(make_docs, ws, tokenizers):
         assert -math.inf < got[i].score < 0
 
 
+def test_no_documents_give_no_rows(make_docs, ws, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    assert pieces.decode(pieces.encode(make_docs([]), path, ws.sub("pieces")), path).count() == 0
+    assert lm_score.score(make_docs([]), path, ws.sub("scores")).count() == 0
+
+
 def test_classifiers_on_held_out_rows(spark, make_docs):
     rng = random.Random(6)
     rows, labels = list(enumerate(ODD)), []
