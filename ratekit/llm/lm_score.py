@@ -25,6 +25,8 @@ MARK = "▁"
 ROUNDS = 4
 #: Count that every piece has before any is seen.
 PRIOR = 0.01
+#: What is known of a word: how often it was learned, and its log10 probability.
+VALUE = np.dtype([("c", "<i8"), ("log10", "<f8")])
 
 
 def add_logs(a: float, b: float) -> float:
@@ -126,7 +128,7 @@ def score(docs: DataFrame, model_path: str, ws: Workspace, learn: str = "true",
     score (log10 probability under the piece model). A null text counts as empty.
     """
     texts, lists = vocabulary.encode(docs, lambda text: text.lower().split(), ws, learn, id_col, text_col)
-    words = ws.write(lists.groupBy("word").agg(F.sum("n").alias("c")), "words")
+    words = ws.write(vocabulary.count_words(lists).withColumnRenamed("n", "c"), "words")
     learned, distinct, once = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1)).first()
     ends = texts.where("counted").count()
     total, distinct = learned + ends, distinct + (ends > 0)
@@ -140,13 +142,16 @@ def score(docs: DataFrame, model_path: str, ws: Workspace, learn: str = "true",
             for word, n in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist()):
                 whole = log((1 - new) * n / learned) if n and new < 1 else -inf
                 found.append((log(1 - end) + add_logs(whole, log(new) + shared.value.log_probability(word))) / log(10))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], ["word", "c", "log10"])
+            values = np.empty(len(found), VALUE)
+            values["c"], values["log10"] = batch.column("c").to_numpy(), found
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array([v.tobytes() for v in values], pa.binary())], ["word", "value"])
 
-    weighed = ws.write(words.select("word", "c").mapInArrow(weigh, "word string, c long, log10 double"), "weighed")
+    weighed = ws.write(words.select("word", "c").mapInArrow(weigh, "word string, value binary"), "weighed")
     whole = total + 0.5 * (distinct + 1)
 
-    def use(left: pa.Table, right: pa.Table) -> pa.Table:
-        seen, logs = right.column("c").to_numpy(), right.column("log10").to_numpy()
+    def use(left: pa.Table, right: pa.Array) -> pa.Table:
+        values, _ = vocabulary.flat_values(right, VALUE)
+        seen, logs = values["c"], values["log10"]
         base = np.log10((seen + 0.5) / whole)
         found = vocabulary.unpack(left)
         return pa.table({

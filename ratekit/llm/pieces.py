@@ -102,7 +102,7 @@ def join_symbols(length: int, ranks: dict[int, int]) -> list[int]:
 
 
 def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
-    """The piece ids of each distinct word: (word, ids)."""
+    """The piece ids of each distinct word: (word, value), the ids as little-endian 32-bit integers."""
     spark = words.sparkSession
     # No word holds two spaces. The pieces are numbered in the order in which they are joined.
     table = piece_table(spark, path).where(~F.contains("piece", F.lit(MARK * 2))).toArrow().sort_by([("rank", "ascending"), ("piece_id", "ascending")])
@@ -132,22 +132,21 @@ def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
                         ids.append(by_rank[found])
                     else:  # a character outside the vocabulary becomes its bytes
                         ids += [raw[k] for k in word[x:y].encode()]
-                out.append(ids)
+                out.append(np.array(ids, "<i4").tobytes())
                 a = b
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(out, pa.list_(pa.int32()))], ["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(out, pa.binary())], ["word", "value"])
 
-    return lattice.mapInArrow(fold, "word string, ids array<int>")
+    return lattice.mapInArrow(fold, "word string, value binary")
 
 
 def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The piece ids of every document: (id, ids). Null and blank texts have none."""
     texts, lists = vocabulary.encode(docs, splitter(loose_marks(path)), ws, "false", id_col, text_col, spell)
-    distinct = ws.write(lists.select("word").distinct(), "words")
+    distinct = ws.write(vocabulary.count_words(lists).select("word"), "words")
     segmented = ws.write(segment(distinct, path, distinct.count() // TASK_WORDS + 1), "segmented")
 
-    def use(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids = right.column("ids").combine_chunks()
-        flat, bounds = ids.flatten().to_numpy(), np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))
+    def use(left: pa.Table, right: pa.Array) -> pa.Table:
+        flat, bounds = vocabulary.flat_values(right, "<i4")
         out = []
         for codes in vocabulary.unpack(left):
             size = bounds[codes + 1] - bounds[codes]
@@ -166,11 +165,16 @@ def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str =
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = {i: bytes([b]) for b, i in enumerate(byte_ids(path))}
     table = [special.get(i, model.id_to_piece(i).replace(MARK, " ").encode()) for i in range(model.get_piece_size())]
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("string")
-    def text(column):
-        pieces = shared.value
-        return column.map(lambda ids: b"".join([pieces[i] for i in ids.tolist()])[1:].decode())
+    def spelled(pieces: pa.Array, ids: pa.Array) -> bytes:
+        if not len(ids):
+            return b""
+        _, ends, data = pieces.take(ids).buffers()  # the pieces taken lie side by side
+        return data[1:int(np.frombuffer(ends, np.int64)[len(ids)])].to_pybytes()  # no text begins with the space of its first word
+
+    @F.arrow_udf("string")
+    def text(column: pa.Array) -> pa.Array:
+        pieces = pa.array(table, pa.large_binary())
+        return pa.array([spelled(pieces, ids.values) if ids.is_valid else None for ids in column], pa.binary()).cast(pa.string())
 
     return encoded.withColumn(text_col, text(ids_col))

@@ -2,20 +2,23 @@
 
 Joining each word of a corpus to a large table of words would shuffle the whole
 corpus word by word. Here a chunk of neighbouring documents lists each of its
-words once. Only the lists are shuffled: they are joined to the table and
-written chunk by chunk, and whoever reads a chunk's documents reads its list.
+words once. Only the lists are shuffled. They travel in groups: all words of a
+chunk that hash to the same bucket are one row, which takes a fraction of the
+space and time of a row for each word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.llm.texts import blocks, utf8
@@ -25,6 +28,12 @@ from ratekit.workspace import Workspace
 CHUNK_WORDS, CHUNK_LENGTH = 1 << 20, 1 << 25
 #: Codes are stored as three bytes, each in a column of its own, which packs well. A block of texts adds at most 4M codes to a chunk.
 PLANES = ["low", "middle", "high"]
+#: Buckets of words for each shuffle partition, so that partitions get about the same number of words.
+BUCKETS = 8
+
+
+def buckets(spark: SparkSession) -> int:
+    return BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class _Codes(dict):
@@ -35,14 +44,15 @@ class _Codes(dict):
 
 def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace, counted: str = "true",
            id_col: str = "doc_id", text_col: str = "text", spell: Callable[[bytes], bytes] = bytes) -> tuple[DataFrame, DataFrame]:
-    """Documents as (chunk, id, counted, and the codes' bytes) and word lists as (chunk, code, word, n).
+    """Documents as (chunk, id, counted, and the codes' bytes) and word lists as (chunk, bucket, codes, words, n).
 
     ``split`` cuts a text into words, and ``spell`` gives the form in which each
-    distinct one is listed. ``n`` counts a word in those of the chunk's
-    documents for which the SQL condition ``counted`` holds.
+    distinct one is listed. ``words`` has one word a line. ``n`` counts each in
+    those of the chunk's documents for which the SQL condition ``counted`` holds.
     """
+    number = buckets(docs.sparkSession)
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
-    schema = f"kind string, chunk long, id {kind}, counted boolean, low binary, middle binary, high binary, code int, word string, n long"
+    schema = f"kind string, chunk long, id {kind}, counted boolean, low binary, middle binary, high binary, bucket long, codes binary, words string, n array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 24
@@ -51,12 +61,19 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
         def rows(**columns) -> pa.RecordBatch:
             n = len(next(iter(columns.values())))
             whole = {"kind": pa.string(), "chunk": pa.int64(), "id": id_type, "counted": pa.bool_(), **dict.fromkeys(PLANES, pa.binary()),
-                     "code": pa.int32(), "word": pa.string(), "n": pa.int64()}
+                     "bucket": pa.int64(), "codes": pa.binary(), "words": pa.string(), "n": pa.list_(pa.int32())}
             columns |= {"kind": pa.array(["text" if "id" in columns else "word"] * n), "chunk": pa.array(np.full(n, chunk))}
             return pa.RecordBatch.from_arrays([columns[c].cast(t) if c in columns else pa.nulls(n, t) for c, t in whole.items()], list(whole))
 
         def listed() -> pa.RecordBatch:
-            return rows(code=pa.array(np.arange(len(codes))), word=pa.array(map(spell, codes), pa.binary()), n=pa.array(counts))
+            names = [spell(word) for word in codes]
+            bucket = np.fromiter(map(crc32, names), np.int64, len(names)) % number
+            order = np.argsort(bucket, kind="stable").astype("<i4")
+            cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket[order])) + 1, [len(order)])).astype(np.int32)
+            parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+            return rows(bucket=pa.array(bucket[order[cuts[:-1]]]), codes=pa.array([part.tobytes() for part in parts], pa.binary()),
+                        words=pa.array([b"\n".join([names[i] for i in part.tolist()]) for part in parts], pa.binary()),
+                        n=pa.ListArray.from_arrays(pa.array(cuts), pa.array(counts[order].astype(np.int32))))
 
         for whole in batches:
             id_type = whole.column("id").type
@@ -80,7 +97,15 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
     texts.mapInArrow(run, schema).write.partitionBy("kind").option("compression", "zstd").parquet(ws.path("encoded"))
     encoded = docs.sparkSession.read.schema(schema).parquet(ws.path("encoded"))  # an empty table leaves no file to take it from
     return (encoded.where("kind = 'text'").select("chunk", "id", "counted", *PLANES),
-            encoded.where("kind = 'word'").select("chunk", "code", "word", "n"))
+            encoded.where("kind = 'word'").select("chunk", "bucket", "codes", "words", "n"))
+
+
+def count_words(lists: DataFrame) -> DataFrame:
+    """The distinct words of all lists with the sums of their counts: (word, n)."""
+    one = F.explode(F.arrays_zip(F.split("words", "\n").alias("word"), F.col("n").alias("n")))
+    # A word is always in the same bucket, so no shuffle follows the one by bucket.
+    return (lists.select("bucket", "words", "n").repartition("bucket").select("bucket", one.alias("one"))
+            .groupBy("bucket", F.col("one.word").alias("word")).agg(F.sum("one.n").alias("n")).drop("bucket"))
 
 
 def unpack(texts: pa.Table) -> list[np.ndarray]:
@@ -89,17 +114,35 @@ def unpack(texts: pa.Table) -> list[np.ndarray]:
     return [sum(np.frombuffer(plane, np.uint8).astype(np.uint32) << 8 * k for k, plane in enumerate(three)) for three in planes]
 
 
-def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str, ws: Workspace) -> DataFrame:
-    """Join ``values`` (one row per word) to the word lists, and call ``use`` with texts of a chunk and the chunk's values in order of code."""
-    known = lists.select("chunk", "code", "word").join(values, "word").drop("word")
-    folder, none = ws.path("values"), known.drop("chunk").limit(0).toArrow()
-    known.repartition("chunk").sortWithinPartitions("chunk", "code").write.partitionBy("chunk").option("compression", "zstd").parquet(folder)
-
-    def read(chunk: int) -> pa.Table:
+def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Callable[[pa.Table, pa.Array], pa.Table], schema: str, ws: Workspace) -> DataFrame:
+    """Bring ``values`` (word, value as binary) to the texts: ``use`` gets texts of one chunk and the values of the chunk's words in order of code."""
+    bucket = (F.crc32(F.col("word").cast("binary")) % buckets(texts.sparkSession)).alias("bucket")
+
+    def find(left: pa.Table, right: pa.Table) -> pa.Table:
+        listed = pc.split_pattern(left.column("words").combine_chunks(), "\n")
+        at = pc.index_in(listed.flatten(), right.column("word").combine_chunks())
+        found = right.column("value").combine_chunks().cast(pa.large_binary()).take(at)
+        _, offsets, data = found.buffers()
+        offsets, data = np.frombuffer(offsets, np.int64)[:len(found) + 1], memoryview(data)
+        cuts = np.cumsum([0, *listed.value_lengths().to_pylist()]).tolist()
+        spans = list(zip(cuts, cuts[1:]))
+        return pa.table({"chunk": left.column("chunk"), "codes": left.column("codes"),
+                         "sizes": pa.array([np.diff(offsets[a:b + 1]).astype("<i4").tobytes() for a, b in spans], pa.binary()),
+                         "packed": pa.array([bytes(data[offsets[a]:offsets[b]]) for a, b in spans], pa.binary())})
+
+    folder = ws.path("values")
+    (lists.select("bucket", "chunk", "codes", "words").groupBy("bucket").cogroup(values.select(bucket, "word", "value").groupBy("bucket"))
+     .applyInArrow(find, "chunk long, codes binary, sizes binary, packed binary")
+     .repartition("chunk").write.partitionBy("chunk").option("compression", "zstd").parquet(folder))
+
+    def read(chunk: int) -> pa.Array:
         system, name = fs.FileSystem.from_uri(f"{folder}/chunk={chunk}")
         if system.get_file_info(name).type == fs.FileType.NotFound:  # texts without words
-            return none
-        return pq.read_table(name, filesystem=system, partitioning=None).sort_by("code")
+            return pa.array([], pa.large_binary())
+        table = pq.read_table(name, filesystem=system, partitioning=None)
+        codes, sizes, packed = (b"".join(table.column(c).to_pylist()) for c in ("codes", "sizes", "packed"))
+        codes, bounds = np.frombuffer(codes, "<i4"), np.concatenate(([0], np.cumsum(np.frombuffer(sizes, "<i4"), dtype=np.int64)))
+        return pa.Array.from_buffers(pa.large_binary(), len(codes), [None, pa.py_buffer(bounds), pa.py_buffer(packed)]).take(pa.array(np.argsort(codes)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = right = None
@@ -113,3 +156,13 @@ def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Cal
                     yield from use(pa.Table.from_batches([batch.slice(a, b - a)]), right).to_batches()
 
     return texts.mapInArrow(run, schema)
+
+
+def flat_values(values: pa.Array, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """Binary values as one array of ``kind``, and the n + 1 offsets at which they begin in it."""
+    kind = np.dtype(kind)
+    if not len(values):
+        return np.zeros(0, kind), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[:len(values) + 1] // kind.itemsize
+    return np.frombuffer(data, kind, int(bounds[-1])), bounds
