@@ -28,6 +28,8 @@ from ratekit.workspace import Workspace
 CHUNK_WORDS, CHUNK_LENGTH = 1 << 20, 1 << 25
 #: Codes are stored as three bytes, each in a column of its own, which packs well. A block of texts adds at most 4M codes to a chunk.
 PLANES = ["low", "middle", "high"]
+#: Codes turned into values at once, which bounds the memory of a task.
+USED_CODES = 1 << 20
 #: Buckets of words for each shuffle partition, so that partitions get about the same number of words.
 BUCKETS = 8
 
@@ -152,8 +154,8 @@ def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Cal
             for a, b in zip(cuts, cuts[1:]):
                 if b > a and chunks[a] != held:
                     held, right = chunks[a], read(chunks[a])
-                if b > a:
-                    yield from use(pa.Table.from_batches([batch.slice(a, b - a)]), right).to_batches()
+                for part in blocks(batch.slice(a, b - a), "low", USED_CODES):
+                    yield from use(pa.Table.from_batches([part]), right).to_batches()
 
     return texts.mapInArrow(run, schema)
 
