@@ -27,8 +27,8 @@ MARK = "▁"
 JOINED = b"\xff"
 #: Longer words are cut into parts of so many bytes at most.
 PART_BYTES = 120
-#: Distinct words that one task cuts into pieces.
-TASK_WORDS = 50_000
+#: Listed words, repeats between lists included, that one task cuts into pieces.
+TASK_WORDS = 200_000
 
 
 def splitter(marks: bytes) -> Callable[[bytes], list[bytes]]:
@@ -101,23 +101,24 @@ def join_symbols(length: int, ranks: dict[int, int]) -> list[int]:
         del cuts[min(found)[1] + 1]
 
 
-def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
-    """The piece ids of each distinct word: (word, value), the ids as little-endian 32-bit integers."""
-    spark = words.sparkSession
+def segment(lists: DataFrame, path: str) -> DataFrame:
+    """The piece ids of each distinct word of the lists: (word, value), the ids as little-endian 32-bit integers."""
+    spark = lists.sparkSession
     # No word holds two spaces. The pieces are numbered in the order in which they are joined.
     table = piece_table(spark, path).where(~F.contains("piece", F.lit(MARK * 2))).toArrow().sort_by([("rank", "ascending"), ("piece_id", "ascending")])
     by_rank, raw = table.column("piece_id").to_pylist(), byte_ids(path)
     longest = max(map(len, table.column("piece").to_pylist()))
     pieces = spark.createDataFrame(list(zip(table.column("piece").to_pylist(), range(len(by_rank)))), "piece string, rank long")
-    # A word grows to dozens of substrings, so the small list of words is spread first; they stay with their word from here on.
-    marked = words.select("word", F.translate("word", " ", MARK).alias("text")).repartition(tasks, "word")
-    starts = marked.select("word", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1)).alias("start"))
-    spans = starts.select("word", "text", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("text") - F.col("start")))).alias("n"))
-    matched = (spans.select("word", "start", "n", F.substring("text", F.col("start") + 1, F.col("n")).alias("piece"))
+    # A word grows to dozens of substrings, which stay in the task of their word's bucket from here on.
+    tasks = (lists.agg(F.sum(F.size("n"))).first()[0] or 0) // TASK_WORDS + 1
+    marked = vocabulary.count_words(lists, tasks).select("bucket", "word", F.translate("word", " ", MARK).alias("text"))
+    starts = marked.select("bucket", "word", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1)).alias("start"))
+    spans = starts.select("bucket", "word", "text", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("text") - F.col("start")))).alias("n"))
+    matched = (spans.select("bucket", "word", "start", "n", F.substring("text", F.col("start") + 1, F.col("n")).alias("piece"))
                .join(F.broadcast(pieces), "piece", "left").where("rank is not null or n = 1"))
     # An edge is one number: the rank, then the start and the end, which both fit in a byte. Characters without a piece have rank -1.
     edge = F.coalesce("rank", F.lit(-1)) * 65536 + F.col("start") * 256 + F.col("start") + F.col("n")
-    lattice = matched.groupBy("word").agg(F.collect_list(edge).alias("edges"))
+    lattice = matched.groupBy("bucket", "word").agg(F.collect_list(edge).alias("edges")).drop("bucket")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,8 +143,7 @@ def segment(words: DataFrame, path: str, tasks: int) -> DataFrame:
 def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The piece ids of every document: (id, ids). Null and blank texts have none."""
     texts, lists = vocabulary.encode(docs, splitter(loose_marks(path)), ws, "false", id_col, text_col, spell)
-    distinct = ws.write(vocabulary.count_words(lists).select("word"), "words")
-    segmented = ws.write(segment(distinct, path, distinct.count() // TASK_WORDS + 1), "segmented")
+    segmented = ws.write(segment(lists, path), "segmented")
 
     def use(left: pa.Table, right: pa.Array) -> pa.Table:
         flat, bounds = vocabulary.flat_values(right, "<i4")

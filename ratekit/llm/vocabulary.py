@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,37 @@ def buckets(spark: SparkSession) -> int:
     return BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers; their first bytes come first, then their second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T))
+
+
+def expand(data: list[bytes]) -> np.ndarray:
+    """The numbers of several squeezed arrays, one after the other."""
+    parts = (np.frombuffer(zstandard.decompress(d), np.uint8).reshape(4, -1).T for d in data)
+    return np.concatenate([np.zeros(0, "<i4"), *(np.ascontiguousarray(part).view("<i4").ravel() for part in parts)])
+
+
+def group_ends(sorted_keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin, and the end of the last."""
+    return np.concatenate(([0], np.flatnonzero(np.diff(sorted_keys)) + 1, [len(sorted_keys)])).astype(np.int32)
+
+
+def squeeze_values(values: pa.Array, cuts: list[int]) -> dict[str, pa.Array]:
+    """Large binary values in groups that begin at ``cuts``: their sizes and contents, both in 32-bit numbers."""
+    flat, bounds = flat_values(values, "<i4")
+    spans = list(zip(cuts, cuts[1:]))
+    return {"sizes": pa.array([squeeze(np.diff(bounds[a:b + 1])) for a, b in spans], pa.binary()),
+            "packed": pa.array([squeeze(flat[bounds[a]:bounds[b]]) for a, b in spans], pa.binary())}
+
+
+def expand_values(table: pa.Table) -> pa.Array:
+    """The values of all groups of a table, one after the other."""
+    sizes, packed = (expand(table.column(c).to_pylist()) for c in ("sizes", "packed"))
+    bounds = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64) * 4))
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
+
+
 class _Codes(dict):
     def __missing__(self, word: bytes) -> int:
         self[word] = code = len(self)
@@ -71,9 +103,9 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
             names = [spell(word) for word in codes]
             bucket = np.fromiter(map(crc32, names), np.int64, len(names)) % number
             order = np.argsort(bucket, kind="stable").astype("<i4")
-            cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket[order])) + 1, [len(order)])).astype(np.int32)
+            cuts = group_ends(bucket[order])
             parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-            return rows(bucket=pa.array(bucket[order[cuts[:-1]]]), codes=pa.array([part.tobytes() for part in parts], pa.binary()),
+            return rows(bucket=pa.array(bucket[order[cuts[:-1]]]), codes=pa.array([squeeze(np.diff(part, prepend=0)) for part in parts], pa.binary()),
                         words=pa.array([b"\n".join([names[i] for i in part.tolist()]) for part in parts], pa.binary()),
                         n=pa.ListArray.from_arrays(pa.array(cuts), pa.array(counts[order].astype(np.int32))))
 
@@ -102,12 +134,12 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
             encoded.where("kind = 'word'").select("chunk", "bucket", "codes", "words", "n"))
 
 
-def count_words(lists: DataFrame) -> DataFrame:
-    """The distinct words of all lists with the sums of their counts: (word, n)."""
+def count_words(lists: DataFrame, *tasks: int) -> DataFrame:
+    """The distinct words of all lists with the sums of their counts: (bucket, word, n), dealt out by bucket to so many tasks."""
     one = F.explode(F.arrays_zip(F.split("words", "\n").alias("word"), F.col("n").alias("n")))
     # A word is always in the same bucket, so no shuffle follows the one by bucket.
-    return (lists.select("bucket", "words", "n").repartition("bucket").select("bucket", one.alias("one"))
-            .groupBy("bucket", F.col("one.word").alias("word")).agg(F.sum("one.n").alias("n")).drop("bucket"))
+    return (lists.select("bucket", "words", "n").repartition(*tasks, "bucket").select("bucket", one.alias("one"))
+            .groupBy("bucket", F.col("one.word").alias("word")).agg(F.sum("one.n").alias("n")))
 
 
 def unpack(texts: pa.Table) -> list[np.ndarray]:
@@ -117,23 +149,31 @@ def unpack(texts: pa.Table) -> list[np.ndarray]:
 
 
 def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Callable[[pa.Table, pa.Array], pa.Table], schema: str, ws: Workspace) -> DataFrame:
-    """Bring ``values`` (word, value as binary) to the texts: ``use`` gets texts of one chunk and the values of the chunk's words in order of code."""
+    """Bring ``values`` to the texts: ``use`` gets texts of one chunk and the values of the chunk's words in order of code.
+
+    ``values`` has a row (word, value) for each word. A value is binary and made up of whole 32-bit numbers.
+    """
     bucket = (F.crc32(F.col("word").cast("binary")) % buckets(texts.sparkSession)).alias("bucket")
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("bucket").to_numpy()
+            order = np.argsort(keys, kind="stable")
+            cuts = group_ends(keys[order]).tolist() if len(keys) else [0]
+            words = batch.column("word").take(pa.array(order)).to_pylist()
+            yield pa.RecordBatch.from_pydict({
+                "bucket": pa.array(keys[order[cuts[:-1]]], pa.int64()), "words": pa.array(["\n".join(words[a:b]) for a, b in zip(cuts, cuts[1:])], pa.string()),
+                **squeeze_values(batch.column("value").cast(pa.large_binary()).take(pa.array(order)), cuts)})
+
     def find(left: pa.Table, right: pa.Table) -> pa.Table:
-        listed = pc.split_pattern(left.column("words").combine_chunks(), "\n")
-        at = pc.index_in(listed.flatten(), right.column("word").combine_chunks())
-        found = right.column("value").combine_chunks().cast(pa.large_binary()).take(at)
-        _, offsets, data = found.buffers()
-        offsets, data = np.frombuffer(offsets, np.int64)[:len(found) + 1], memoryview(data)
+        listed, known = (pc.split_pattern(side.column("words").combine_chunks(), "\n") for side in (left, right))
+        found = expand_values(right).take(pc.index_in(listed.flatten(), known.flatten()))
         cuts = np.cumsum([0, *listed.value_lengths().to_pylist()]).tolist()
-        spans = list(zip(cuts, cuts[1:]))
-        return pa.table({"chunk": left.column("chunk"), "codes": left.column("codes"),
-                         "sizes": pa.array([np.diff(offsets[a:b + 1]).astype("<i4").tobytes() for a, b in spans], pa.binary()),
-                         "packed": pa.array([bytes(data[offsets[a]:offsets[b]]) for a, b in spans], pa.binary())})
+        return pa.table({"chunk": left.column("chunk"), "codes": left.column("codes"), **squeeze_values(found, cuts)})
 
     folder = ws.path("values")
-    (lists.select("bucket", "chunk", "codes", "words").groupBy("bucket").cogroup(values.select(bucket, "word", "value").groupBy("bucket"))
+    packed = values.select(bucket, "word", "value").mapInArrow(pack, "bucket long, words string, sizes binary, packed binary")
+    (lists.select("bucket", "chunk", "codes", "words").groupBy("bucket").cogroup(packed.groupBy("bucket"))
      .applyInArrow(find, "chunk long, codes binary, sizes binary, packed binary")
      .repartition("chunk").write.partitionBy("chunk").option("compression", "zstd").parquet(folder))
 
@@ -142,9 +182,8 @@ def apply_values(texts: DataFrame, lists: DataFrame, values: DataFrame, use: Cal
         if system.get_file_info(name).type == fs.FileType.NotFound:  # texts without words
             return pa.array([], pa.large_binary())
         table = pq.read_table(name, filesystem=system, partitioning=None)
-        codes, sizes, packed = (b"".join(table.column(c).to_pylist()) for c in ("codes", "sizes", "packed"))
-        codes, bounds = np.frombuffer(codes, "<i4"), np.concatenate(([0], np.cumsum(np.frombuffer(sizes, "<i4"), dtype=np.int64)))
-        return pa.Array.from_buffers(pa.large_binary(), len(codes), [None, pa.py_buffer(bounds), pa.py_buffer(packed)]).take(pa.array(np.argsort(codes)))
+        codes = np.concatenate([np.cumsum(expand([part])) for part in table.column("codes").to_pylist()])
+        return expand_values(table).take(pa.array(np.argsort(codes)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = right = None
