@@ -28,7 +28,7 @@ JOINED = b"\xff"
 #: Longer words are cut into parts of so many bytes at most.
 PART_BYTES = 120
 #: Listed words, repeats between lists included, that one task cuts into pieces.
-TASK_WORDS = 200_000
+TASK_WORDS = 80_000
 
 
 def splitter(marks: bytes) -> Callable[[bytes], list[bytes]]:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.texts import blocks, utf8
+from ratekit.llm.texts import SLICE_BYTES, blocks, utf8
 from ratekit.workspace import Workspace
 
 #: A chunk ends once it has so many distinct words or words in all.
@@ -111,7 +111,7 @@ def encode(docs: DataFrame, split: Callable[[bytes], list[bytes]], ws: Workspace
 
         for whole in batches:
             id_type = whole.column("id").type
-            for batch in blocks(whole, "text"):
+            for batch in blocks(whole, "text", SLICE_BYTES):
                 data, bounds = utf8(batch.column("text"))
                 raw = data.tobytes()
                 found = [np.fromiter(map(codes.__getitem__, w), np.uint32, len(w)) for w in
