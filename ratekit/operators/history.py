@@ -35,11 +35,17 @@ def latest_per_pair(ratings: DataFrame, pair=("user_id", "item_id"), time: str =
 
 
 def orphans(ratings: DataFrame, films: DataFrame, key: str = "item_id") -> DataFrame:
-    """Per film id absent from the catalogue: rows, distinct users, first and last time."""
-    missing = ratings.join(films.select(key).distinct(), key, "left_anti")
-    return missing.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
-        F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
+    """Per film id absent from the catalogue: rows, distinct users, first and last time.
+
+    The ratings are summed per film and user before they meet the catalogue, so
+    the rows of a hot film are spread over its users and never join as one group.
+    """
+    per_user = ratings.groupBy(key, "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+    per_film = per_user.groupBy(key).agg(
+        F.sum("n").alias("n_ratings"), F.count("user_id").alias("n_users"),
+        F.min("first").alias("first_rated_at"), F.max("last").alias("last_rated_at"))
+    return per_film.join(films.select(key), key, "left_anti")
 
 
 def delay_micros() -> F.Column:

@@ -50,8 +50,10 @@ def validate_films(parsed: DataFrame, row_id: str = "row_id") -> DataFrame:
     variants = (rows.where(F.col("item_id").isNotNull())
                 .groupBy("item_id", "title", "genres").agg(F.min("_row").alias("_first")))
     per_id = variants.groupBy("item_id").agg(F.count(F.lit(1)).alias("_variants"), F.min("_first").alias("_first"))
-    joined = rows.join(per_id, "item_id", "left")
-    reason = (F.when(F.col("item_id").isNull(), F.lit("item_id"))
-              .when(F.col("_variants") > 1, F.lit("conflict"))
+    # Rows without an id stay out of the join, where they would all meet in one task.
+    joined = rows.where(F.col("item_id").isNotNull()).join(per_id, "item_id")
+    reason = (F.when(F.col("_variants") > 1, F.lit("conflict"))
               .when(F.col("_row") != F.col("_first"), F.lit("repeat")))
-    return joined.select("item_id", "title", "genres", reason.alias("reason"))
+    unnamed = rows.where(F.col("item_id").isNull())
+    return (joined.select("item_id", "title", "genres", reason.alias("reason"))
+            .unionByName(unnamed.select("item_id", "title", "genres", F.lit("item_id").alias("reason"))))
