@@ -4,7 +4,9 @@ The distinct words of the corpus are cut into all substrings of bounded length,
 which an equi-join matches with the vocabulary. The matches of a word form its
 lattice, and a fold joins its symbols in the order of the vocabulary's ranks, as
 byte-pair models are defined; the ids equal those of the SentencePiece library.
-White space between words becomes one space, as the vocabulary has no other.
+All white space is
+kept: spaces belong to the word after them, and other characters without a piece
+become their bytes.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -23,53 +26,57 @@ from ratekit.llm import vocabulary
 from ratekit.workspace import Workspace
 
 MARK = "▁"
-#: Opens the parts that continue a word; UTF-8 never has this byte.
-JOINED = b"\xff"
 #: Longer words are cut into parts of so many bytes at most.
 PART_BYTES = 120
 #: Listed words, repeats between lists included, that one task cuts into pieces.
 TASK_WORDS = 80_000
 
 
-def splitter(marks: bytes) -> Callable[[bytes], list[bytes]]:
-    """A function that cuts a text into words, and long words into parts.
+def joined_pairs(path: str) -> set[tuple[str, str]]:
+    """All pairs of neighbouring characters in the pieces of the vocabulary."""
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    return {pair for i in range(model.get_piece_size()) if not model.is_byte(i) for pair in pairwise(model.id_to_piece(i))}
+
 
-    Closing characters in ``marks`` that follow a letter are a part of their own,
-    so that the list of distinct words stays short. Parts that continue a word
-    begin with ``JOINED``.
+def splitter(pairs: set[tuple[str, str]]) -> Callable[[bytes], list[bytes]]:
+    """A function that cuts a text, after the space that opens it, into words that no piece spans.
+
+    ``pairs`` are the characters that pieces join. A word begins with the spaces
+    before it. Closing punctuation that no piece joins to a letter is a word of
+    its own, so that the list of distinct words stays short.
     """
-    some = b"[" + re.escape(marks) + b"]"
-    letter = rb"(?:(?<=[A-Za-z].)|(?<=\xc3[\x80-\xbf].))"  # also those from À to ÿ
-    closing = re.compile(some + letter + some + rb"*(?![^ \t-\r])") if marks else None
+    if any(b == MARK != a for a, b in pairs):
+        raise ValueError("the vocabulary has pieces with a space after another character")
+    used = {char for pair in pairs for char in pair}
+    alone = "".join(c for c in "\t\n\v\f\r" if c not in used).encode()
+    after_letters = {b for a, b in pairs if a.isalpha() or a in "×÷"}
+    marks = re.escape("".join(m for m in string.punctuation if m not in after_letters)).encode()
+    closing = rb"(?![" + marks + rb"]++(?![^ \t-\r]))" if marks else b""
+    letters = rb"(?:[A-Za-z]++|\xc3[\x80-\xbf])++"  # also those from À to ÿ
+    other = rb"[^ A-Za-z\xc3" + alone + rb"]"
+    word = rb"(?=[^" + alone + rb"]) *+" + other + rb"*+(?:" + letters + rb"(?:" + closing + other + rb"++)?+)*+"
+    find = re.compile(word + (rb"|[" + alone + rb"]++" if alone else b"")).findall
+
+    def cut(word: bytes) -> Iterator[bytes]:
+        while len(word) > PART_BYTES:
+            end = PART_BYTES
+            while word[end] & 0xC0 == 0x80:  # not inside a character
+                end -= 1
+            yield word[:end]
+            word = word[end:]
+        yield word
 
     def split(text: bytes) -> list[bytes]:
-        found = (closing.sub(b" " + JOINED + rb"\g<0>", text) if closing else text).split()
+        found = find(b" " + text) if text else []
         return found if max(map(len, found), default=0) <= PART_BYTES else [part for word in found for part in cut(word)]
 
     return split
 
 
-def cut(word: bytes) -> Iterator[bytes]:
-    while len(word) > PART_BYTES:
-        end = PART_BYTES
-        while word[end] & 0xC0 == 0x80:  # not inside a character
-            end -= 1
-        yield word[:end]
-        word = JOINED + word[end:]
-    yield word
-
-
-def spell(part: bytes) -> bytes:
-    """A word opened by a space, or the later part of one, which has none."""
-    return part[1:] if part.startswith(JOINED) else b" " + part
-
-
-def loose_marks(path: str) -> bytes:
-    """The ASCII punctuation that no piece joins to a letter before it."""
-    import sentencepiece
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    joined = {b for i in range(model.get_piece_size()) for a, b in pairwise(model.id_to_piece(i)) if a.isalpha() or a in "×÷"}
-    return "".join(m for m in string.punctuation if m not in joined).encode()
+def spell(word: bytes) -> bytes:
+    """A word as it is listed: without line breaks, which separate the words of a list."""
+    return word.replace(b"\x1b", b"\x1be").replace(b"\n", b"\x1bn")
 
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
@@ -88,51 +95,62 @@ def byte_ids(path: str) -> list[int]:
     return [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def join_symbols(length: int, ranks: dict[int, int]) -> list[int]:
+def join_symbols(length: int, lattice: dict[int, int], ranks: list[int]) -> list[int]:
     """Join neighbouring symbols of a word, the best rank and then the leftmost first, and return the cuts that are left.
 
-    ``ranks`` holds the rank of each piece in the word's lattice by 256 times its start plus its end.
+    ``lattice`` holds the number of each piece in the word by 1024 times its start plus its length, ``ranks`` the rank of each number.
     """
-    cuts = list(range(length + 1))
-    while True:
-        found = [(ranks[span], i) for i, span in enumerate([256 * a + b for a, b in zip(cuts, cuts[2:])]) if span in ranks]
-        if not found:
-            return cuts
-        del cuts[min(found)[1] + 1]
+    ends, before = list(range(1, length + 1)), list(range(-1, length))
+    queue = [(ranks[k], a, a + 2) for a in range(length - 1) if (k := lattice.get(a << 10 | 2, -1)) >= 0]
+    heapify(queue)
+    while queue:
+        _, a, c = heappop(queue)
+        b = ends[a]
+        if not 0 < b < length or ends[b] != c:  # one of the two symbols was joined to another
+            continue
+        ends[a], ends[b], before[c] = c, 0, a
+        if c < length and (k := lattice.get(a << 10 | ends[c] - a, -1)) >= 0:
+            heappush(queue, (ranks[k], a, ends[c]))
+        if a and (k := lattice.get(before[a] << 10 | c - before[a], -1)) >= 0:
+            heappush(queue, (ranks[k], before[a], c))
+    return [0, *(end for end in ends if end)]
 
 
 def segment(lists: DataFrame, path: str) -> DataFrame:
     """The piece ids of each distinct word of the lists: (word, value), the ids as little-endian 32-bit integers."""
     spark = lists.sparkSession
-    # No word holds two spaces. The pieces are numbered in the order in which they are joined.
-    table = piece_table(spark, path).where(~F.contains("piece", F.lit(MARK * 2))).toArrow().sort_by([("rank", "ascending"), ("piece_id", "ascending")])
-    by_rank, raw = table.column("piece_id").to_pylist(), byte_ids(path)
-    longest = max(map(len, table.column("piece").to_pylist()))
-    pieces = spark.createDataFrame(list(zip(table.column("piece").to_pylist(), range(len(by_rank)))), "piece string, rank long")
+    # The pieces are numbered in the order in which they are joined. Those of equal rank are joined from the left.
+    table = piece_table(spark, path).toArrow().sort_by([("rank", "ascending"), ("piece_id", "ascending")])
+    names, by_number, raw = table.column("piece").to_pylist(), table.column("piece_id").to_pylist(), byte_ids(path)
+    ranks = np.unique(table.column("rank").to_numpy(), return_inverse=True)[1].tolist()
+    longest = max(map(len, names))
+    pieces = spark.createDataFrame(list(zip(names, range(len(names)))), "piece string, number long")
     # A word grows to dozens of substrings, which stay in the task of their word's bucket from here on.
     tasks = (lists.agg(F.sum(F.size("n"))).first()[0] or 0) // TASK_WORDS + 1
-    marked = vocabulary.count_words(lists, tasks).select("bucket", "word", F.translate("word", " ", MARK).alias("text"))
+    plain = F.replace(F.replace("word", F.lit("\x1bn"), F.lit("\n")), F.lit("\x1be"), F.lit("\x1b"))
+    marked = vocabulary.count_words(lists, tasks).select("bucket", "word", F.translate(plain, " ", MARK).alias("text"))
     starts = marked.select("bucket", "word", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1)).alias("start"))
     spans = starts.select("bucket", "word", "text", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("text") - F.col("start")))).alias("n"))
     matched = (spans.select("bucket", "word", "start", "n", F.substring("text", F.col("start") + 1, F.col("n")).alias("piece"))
-               .join(F.broadcast(pieces), "piece", "left").where("rank is not null or n = 1"))
-    # An edge is one number: the rank, then the start and the end, which both fit in a byte. Characters without a piece have rank -1.
-    edge = F.coalesce("rank", F.lit(-1)) * 65536 + F.col("start") * 256 + F.col("start") + F.col("n")
+               .join(F.broadcast(pieces), "piece", "left").where("number is not null or n = 1"))
+    # An edge is one number: the piece, then the start and the length. Characters without a piece have number -1.
+    edge = F.coalesce("number", F.lit(-1)) * (1 << 20) + F.col("start") * 1024 + F.col("n")
     lattice = matched.groupBy("bucket", "word").agg(F.collect_list(edge).alias("edges")).drop("bucket")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges, out, a = batch.column("edges"), [], 0
             flat = edges.flatten().to_numpy()
-            span, rank = (flat & 65535).tolist(), (flat >> 16).tolist()
+            span, number = (flat & (1 << 20) - 1).tolist(), (flat >> 20).tolist()
             for word, b in zip(batch.column("word").to_pylist(), np.cumsum(edges.value_lengths().to_numpy()).tolist()):
-                ranks = dict(zip(span[a:b], rank[a:b]))
+                text = word.replace("\x1bn", "\n").replace("\x1be", "\x1b")
+                found = dict(zip(span[a:b], number[a:b]))
                 ids = []
-                for x, y in pairwise(join_symbols(len(word), ranks)):
-                    if (found := ranks[x * 256 + y]) >= 0:
-                        ids.append(by_rank[found])
+                for x, y in pairwise(join_symbols(len(text), found, ranks)):
+                    if (k := found.get(x << 10 | y - x, -1)) >= 0:
+                        ids.append(by_number[k])
                     else:  # a character outside the vocabulary becomes its bytes
-                        ids += [raw[k] for k in word[x:y].encode()]
+                        ids += [raw[k] for k in text[x:y].encode()]
                 out.append(np.array(ids, "<i4").tobytes())
                 a = b
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(out, pa.binary())], ["word", "value"])
@@ -141,8 +159,8 @@ def segment(lists: DataFrame, path: str) -> DataFrame:
 
 
 def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The piece ids of every document: (id, ids). Null and blank texts have none."""
-    texts, lists = vocabulary.encode(docs, splitter(loose_marks(path)), ws, "false", id_col, text_col, spell)
+    """The piece ids of every document: (id, ids). Null and empty texts have none."""
+    texts, lists = vocabulary.encode(docs, splitter(joined_pairs(path)), ws, "false", id_col, text_col, spell)
     segmented = ws.write(segment(lists, path), "segmented")
 
     def use(left: pa.Table, right: pa.Array) -> pa.Table:
