@@ -4,7 +4,7 @@ The distinct words of the corpus are cut into all substrings of bounded length,
 which an equi-join matches with the vocabulary. The matches of a word form its
 lattice, and a fold joins its symbols in the order of the vocabulary's ranks, as
 byte-pair models are defined; the ids equal those of the SentencePiece library.
-All white space is
+Texts are cut only between characters that no piece joins. All white space is
 kept: spaces belong to the word after them, and other characters without a piece
 become their bytes.
 """
@@ -26,7 +26,7 @@ from ratekit.llm import vocabulary
 from ratekit.workspace import Workspace
 
 MARK = "▁"
-#: Longer words are cut into parts of so many bytes at most.
+#: Longer words are cut wherever no piece joins two characters. What is longer still gets its lattice from a dictionary, not from the join.
 PART_BYTES = 120
 #: Listed words, repeats between lists included, that one task cuts into pieces.
 TASK_WORDS = 80_000
@@ -59,17 +59,16 @@ def splitter(pairs: set[tuple[str, str]]) -> Callable[[bytes], list[bytes]]:
     find = re.compile(word + (rb"|[" + alone + rb"]++" if alone else b"")).findall
 
     def cut(word: bytes) -> Iterator[bytes]:
-        while len(word) > PART_BYTES:
-            end = PART_BYTES
-            while word[end] & 0xC0 == 0x80:  # not inside a character
-                end -= 1
-            yield word[:end]
-            word = word[end:]
-        yield word
+        text, start = word.decode(), 0
+        for i, pair in enumerate(pairwise(text.replace(" ", MARK)), 1):
+            if pair not in pairs:
+                yield text[start:i].encode()
+                start = i
+        yield text[start:].encode()
 
     def split(text: bytes) -> list[bytes]:
         found = find(b" " + text) if text else []
-        return found if max(map(len, found), default=0) <= PART_BYTES else [part for word in found for part in cut(word)]
+        return found if max(map(len, found), default=0) <= PART_BYTES else [part for word in found for part in (cut(word) if len(word) > PART_BYTES else [word])]
 
     return split
 
@@ -95,7 +94,17 @@ def byte_ids(path: str) -> list[int]:
     return [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def join_symbols(length: int, lattice: dict[int, int], ranks: list[int]) -> list[int]:
+class Spans:
+    """The pieces in a long word, looked up when asked for; a span is 1024 times its start plus its length."""
+
+    def __init__(self, text: str, numbers: dict[str, int]):
+        self.text, self.numbers = text, numbers
+
+    def get(self, span: int, default: int = -1) -> int:
+        return self.numbers.get(self.text[span >> 10:(span >> 10) + (span & 1023)], default)
+
+
+def join_symbols(length: int, lattice: dict[int, int] | Spans, ranks: list[int]) -> list[int]:
     """Join neighbouring symbols of a word, the best rank and then the leftmost first, and return the cuts that are left.
 
     ``lattice`` holds the number of each piece in the word by 1024 times its start plus its length, ``ranks`` the rank of each number.
@@ -123,13 +132,14 @@ def segment(lists: DataFrame, path: str) -> DataFrame:
     table = piece_table(spark, path).toArrow().sort_by([("rank", "ascending"), ("piece_id", "ascending")])
     names, by_number, raw = table.column("piece").to_pylist(), table.column("piece_id").to_pylist(), byte_ids(path)
     ranks = np.unique(table.column("rank").to_numpy(), return_inverse=True)[1].tolist()
-    longest = max(map(len, names))
-    pieces = spark.createDataFrame(list(zip(names, range(len(names)))), "piece string, number long")
+    longest, numbers = max(map(len, names)), {name: k for k, name in enumerate(names)}
+    pieces = spark.createDataFrame(list(numbers.items()), "piece string, number long")
     # A word grows to dozens of substrings, which stay in the task of their word's bucket from here on.
     tasks = (lists.agg(F.sum(F.size("n"))).first()[0] or 0) // TASK_WORDS + 1
     plain = F.replace(F.replace("word", F.lit("\x1bn"), F.lit("\n")), F.lit("\x1be"), F.lit("\x1b"))
     marked = vocabulary.count_words(lists, tasks).select("bucket", "word", F.translate(plain, " ", MARK).alias("text"))
-    starts = marked.select("bucket", "word", "text", F.explode(F.sequence(F.lit(0), F.length("text") - 1)).alias("start"))
+    last = F.when(F.length("text") > PART_BYTES, 0).otherwise(F.length("text") - 1)  # the fold looks up the pieces of long words
+    starts = marked.select("bucket", "word", "text", F.explode(F.sequence(F.lit(0), last)).alias("start"))
     spans = starts.select("bucket", "word", "text", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("text") - F.col("start")))).alias("n"))
     matched = (spans.select("bucket", "word", "start", "n", F.substring("text", F.col("start") + 1, F.col("n")).alias("piece"))
                .join(F.broadcast(pieces), "piece", "left").where("number is not null or n = 1"))
@@ -144,7 +154,7 @@ def segment(lists: DataFrame, path: str) -> DataFrame:
             span, number = (flat & (1 << 20) - 1).tolist(), (flat >> 20).tolist()
             for word, b in zip(batch.column("word").to_pylist(), np.cumsum(edges.value_lengths().to_numpy()).tolist()):
                 text = word.replace("\x1bn", "\n").replace("\x1be", "\x1b")
-                found = dict(zip(span[a:b], number[a:b]))
+                found = dict(zip(span[a:b], number[a:b])) if len(text) <= PART_BYTES else Spans(text.replace(" ", MARK), numbers)
                 ids = []
                 for x, y in pairwise(join_symbols(len(text), found, ranks)):
                     if (k := found.get(x << 10 | y - x, -1)) >= 0:

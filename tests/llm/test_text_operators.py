@@ -104,12 +104,12 @@ def test_pieces_equal_the_library_and_decode(make_docs, ws, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = [*ODD, "Hello, world!  (again) …", "été*** Wort### (a)... naïve!? «x», Á, snake_case_ 'tis' it's 3.5% ... ,a, b$$$ x-- y) 好,好", "é" * 200 + "," + " b.", prose(random.Random(5), 300), "x" * 500]
-    texts += ["ab  cd\nef", "  two\n\n\tlines;\r\n\r\n    of code \x0b\x0c ", " ", " " * 30 + "x", "\xa0a\u2003b\u3000", "\x1b[0m \x1bn\x1be\x1b\n\0"]
+    texts += ["ab  cd\nef", "  two\n\n\tlines;\r\n\r\n    of code \x0b\x0c ", " ", " " * 300 + "x", "\xa0a\u2003b\u3000", "\x1b[0m \x1bn\x1be\x1b\n\0"]
+    texts += ["没有空格的中文文本" * 30, "http://example.com/" + "aB3%20-_./" * 40]
     got = {r.doc_id: r for r in pieces.decode(pieces.encode(make_docs(list(enumerate(texts))), path, ws), path).collect()}
     for i, text in enumerate(texts):
         assert got[i].text == (text or "")
-        if max(map(len, (text or "").split()), default=0) < 60:  # words beyond the longest part are cut first
-            assert got[i].ids == model.encode(text or "")
+        assert got[i].ids == model.encode(text or "")
 
 
 def test_language_model_sums_over_all_segmentations(make_docs, ws, tokenizers):
