@@ -2,8 +2,8 @@
 
 Disguised words (look-alike digits and symbols, letters set apart, letters
 repeated) are restored with a noisy-channel decoder: each character opens a few
-alternatives, and Viterbi picks the likeliest path under a character trigram
-model. The restored text is then scored by a logistic regression on its words
+alternatives, a separator between single letters stays or goes, and Viterbi picks
+the likeliest path under a character trigram model. The restored text is then scored by a logistic regression on its words
 and word beginnings.
 """
 
@@ -34,11 +34,19 @@ MEMORY = 1 << 16
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Log cost of reading a look-alike as a letter, of dropping it, and of dropping repeats of a letter seen twice or more often.
 READ, DROP, UNDOUBLE, SQUEEZE = -0.5, -6.0, -5.0, -1.0
+#: Log cost of taking exclamation marks at the end of a word as such.
+EXCLAIM = -1.0
+#: Characters that set letters apart.
+SEPARATORS = " .*_-"
 
 _SIGNS = re.escape("".join(LOOKALIKES))
-_DISGUISED = re.compile(rf"[A-Za-z{_SIGNS}]*[{_SIGNS}][A-Za-z][A-Za-z{_SIGNS}]*".encode())
+_GLYPH = rf"[A-Za-z{_SIGNS}]"
+#: Words with a look-alike. Without any letter, "@" or "$$" it is a number or punctuation.
+_DISGUISED = re.compile(rf"(?<!{_GLYPH})(?={_GLYPH}*(?:[A-Za-z@]|\$\$))[A-Za-z]*+[{_SIGNS}]{_GLYPH}*+".encode())
 _REPEATED = re.compile(rb"[a-z]*([a-z])\1\1[a-z]*", re.I)
-_SPACED = re.compile(rf"(?<![A-Za-z{_SIGNS}])[A-Za-z{_SIGNS}](?:[ .*_-][A-Za-z{_SIGNS}]){{2,}}(?![A-Za-z{_SIGNS}])".encode())
+_SPACED = re.compile(rf"(?<!{_GLYPH}){_GLYPH}(?:[{re.escape(SEPARATORS)}]{_GLYPH}){{2,}}(?!{_GLYPH})".encode())
+
+_PLAIN = re.compile(r"\b[a-z]{1,20}\b")
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = True
@@ -73,20 +81,26 @@ class Speller:
         return self.known.get(before + letter) or self.unseen.get(before, log(0.1 / 3))
 
     def _restore(self, seen: str) -> str:
-        """The likeliest word behind ``seen``, in lower case."""
+        """The likeliest words behind ``seen``, in lower case."""
         paths = {"^^": (0.0, None)}
         steps = []
-        for char, run in groupby(seen.lower()):
-            n = sum(1 for _ in run)
-            options = [(letter * k, READ * n) for letter in LOOKALIKES[char] for k in {1, min(n, 2)}] + [("", DROP)] if char in LOOKALIKES else [
-                (char * k, 0.0 if k == n else UNDOUBLE if n == 2 else SQUEEZE) for k in {1, min(n, 2)}]
+        runs = [(char, sum(1 for _ in run)) for char, run in groupby(seen.lower())]
+        for i, (char, n) in enumerate(runs):
+            if char in SEPARATORS:
+                options = [("", 0.0), (char, 0.0)]
+            elif char in LOOKALIKES:
+                drop = EXCLAIM if char == "!" and (i + 1 == len(runs) or runs[i + 1][0] in SEPARATORS) else DROP
+                options = [(letter * k, READ * n) for letter in LOOKALIKES[char] for k in {1, min(n, 2)}] + [("", drop)]
+            else:
+                options = [(char * k, 0.0 if k == n else UNDOUBLE if n == 2 else SQUEEZE) for k in {1, min(n, 2)}]
             best: dict[str, tuple] = {}
             for before, (total, _) in paths.items():
                 for letters, cost in options:
                     state, now = before, total + cost
                     for letter in letters:
-                        now += self.cost(state, letter)
-                        state = state[1] + letter
+                        kept = letter in SEPARATORS  # ends a word
+                        now += self.cost(state, "^" if kept else letter)
+                        state = "^^" if kept else state[1] + letter
                     if state not in best or now > best[state][0]:
                         best[state] = (now, (before, letters))
             steps.append(best)
@@ -106,7 +120,9 @@ def _suspects(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     letter, low = _LATIN[data], LOWER[data]
     glyph = letter | _IS_SIGN[data]
     found = np.zeros(len(data), bool)
-    found[:-1] = _IS_SIGN[data[:-1]] & letter[1:]
+    sign = _IS_SIGN[data]
+    found[:-1] = sign[:-1] & letter[1:] | letter[:-1] & sign[1:] | (data[:-1] == ord("$")) & (data[1:] == ord("$"))
+    found |= data == ord("@")
     found[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
     found[:-2] |= glyph[:-2] & ~glyph[1:-1] & glyph[2:] & ~np.append(glyph[3:], False) & ~np.concatenate(([False], glyph[:-3]))
     at = np.concatenate(([0], np.cumsum(found)))
@@ -123,13 +139,10 @@ def restored(batch: pa.RecordBatch, speller: Speller) -> tuple[np.ndarray, np.nd
     def plain(m: re.Match) -> bytes:
         return speller.restore(m[0].decode()).encode()
 
-    def joined(m: re.Match) -> bytes:
-        return speller.restore(m[0][::2].decode()).encode()
-
     raw, texts = data.tobytes(), []
     for suspect, a, b in zip(suspects.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
         text = raw[a:b]
-        texts.append(_REPEATED.sub(plain, _DISGUISED.sub(plain, _SPACED.sub(joined, text))) if suspect else text)
+        texts.append(_REPEATED.sub(plain, _DISGUISED.sub(plain, _SPACED.sub(plain, text))) if suspect else text)
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
@@ -147,7 +160,7 @@ def spelling_model(sample: DataFrame) -> Speller:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                counts.update(re.findall(r"\b[a-z]{2,20}\b", (text or "").lower()))
+                counts.update(_PLAIN.findall(_SPACED.sub(b" ", (text or "").encode()).decode().lower()))
         grams: Counter = Counter()
         for word, n in counts.items():
             grams[word[:20]] += n

@@ -157,3 +157,13 @@ def test_classifiers_on_held_out_rows(spark, make_docs):
     assert module.score(docs, module.fit(docs, table.limit(0))).where("score <> 0.5").count() == 0
     kept = quality.keep_above(docs, quality.fit(docs, table), .5)
     assert kept.columns == docs.columns and {100, 104} & {r.doc_id for r in kept.collect()} == set()
+
+
+def test_spelling_finds_word_boundaries(make_docs):
+    rng = random.Random(7)
+    text = " ".join(rng.choice(["you", "a", "hate", "noodlehead", "moron", "river", "stone", "hat"]) for _ in range(3000))  # made-up text for the test
+    speller = toxicity.spelling_model(make_docs([(1, text)]))
+    disguised = ["a m o r o n", "y o u m o r o n", "y.o.u a m-0-r-0-n", "hat3", "river!", "y0u m0r0n!!", "stone 100 $15"]
+    texts, bounds = toxicity.restored(pa.record_batch({"text": disguised}), speller)
+    found = [texts[a:b].tobytes().decode() for a, b in zip(bounds, bounds[1:])]
+    assert [" ".join(t.replace(".", " ").replace("-", " ").split()) for t in found] == ["a moron", "you moron", "you a moron", "hate", "river", "you moron", "stone 100 $15"]
