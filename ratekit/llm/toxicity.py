@@ -19,9 +19,10 @@ from math import log
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratekit.llm.linear import Ftrl, Sparse, examples, labelled_texts, score_texts, sigmoid
-from ratekit.llm.texts import LOWER, mix, span_hashes, utf8, words
+from ratekit.llm.texts import LOWER, blocks, mix, span_hashes, utf8, words
 
 FEATURE_BITS = 20
 PREFIXES = (4, 5, 6)
@@ -58,14 +59,11 @@ _IS_SIGN[[*"".join(LOOKALIKES).encode()]] = True
 class Speller:
     """Character trigram model of words, and the decoder that uses it."""
 
-    def __init__(self, counts: dict[str, int]):
-        """``counts``: how often each word was seen."""
-        three, two = Counter(), Counter()
-        for word, n in counts.items():
-            padded = f"^^{word}^"
-            for i in range(len(padded) - 2):
-                three[padded[i:i + 3]] += n
-                two[padded[i:i + 2]] += n
+    def __init__(self, three: dict[str, int]):
+        """``three``: how often each character trigram was seen in words padded as ``^^word^``."""
+        two: Counter = Counter()
+        for gram, n in three.items():
+            two[gram[:2]] += n
         self.known = {gram: log((n + 0.1) / (two[gram[:2]] + 3)) for gram, n in three.items()}
         self.unseen = {gram: log(0.1 / (n + 3)) for gram, n in two.items()}
         self.restore = lru_cache(MEMORY)(self._restore)
@@ -154,27 +152,30 @@ def _indexes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.stack(columns, axis=1) >> np.uint64(64 - FEATURE_BITS), first
 
 
-def spelling_model(sample: DataFrame) -> Speller:
-    """Learn the character model from the letters-only words of a bounded sample of (label, text)."""
+def spelling_model(docs: DataFrame, text_col: str = "text") -> Speller:
+    """Learn the character model from the letters-only words of all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                counts.update(_PLAIN.findall(_SPACED.sub(b" ", (text or "").encode()).decode().lower()))
-        grams: Counter = Counter()
-        for word, n in counts.items():
-            grams[word[:20]] += n
-        yield pa.RecordBatch.from_pydict({"word": pa.array(list(grams), pa.string()), "n": pa.array(list(grams.values()), pa.int64())})
-
-    counted = sample.select("text").mapInArrow(run, "word string, n long").groupBy("word").sum("n").where("`sum(n)` > 2").toArrow()
-    return Speller(dict(sorted(zip(counted.column(0).to_pylist(), counted.column(1).to_pylist()))))
+        for whole in batches:
+            for batch in blocks(whole, "text"):
+                counts: Counter = Counter()
+                for text in batch.column("text").to_pylist():
+                    counts.update(_PLAIN.findall(_SPACED.sub(b" ", (text or "").encode()).decode().lower()))
+                grams: Counter = Counter()
+                for word, n in counts.items():
+                    padded = f"^^{word}^"
+                    for i in range(len(word) + 1):
+                        grams[padded[i:i + 3]] += n
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(list(grams), pa.string()), "n": pa.array(list(grams.values()), pa.int64())})
+
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    return Speller(dict(sorted(zip(counted.column("gram").to_pylist(), counted.column("n").to_pylist()))))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAIN_ROWS,
         id_col: str = "doc_id", text_col: str = "text") -> tuple[Speller, np.ndarray, float]:
-    """Fit both models on at most ``rows`` of the given labels. Null labels and ids are left out."""
+    """Learn spelling from all documents, and fit the regression on at most ``rows`` of the given labels. Null labels and ids are left out."""
     sample = labelled_texts(docs, labels, label, rows, id_col, text_col)
-    speller = spelling_model(sample)
+    speller = spelling_model(docs, text_col)
 
     def features(batch: pa.RecordBatch) -> list[Sparse]:
         index, first = _indexes(*restored(batch, speller))

@@ -167,3 +167,10 @@ def test_spelling_finds_word_boundaries(make_docs):
     texts, bounds = toxicity.restored(pa.record_batch({"text": disguised}), speller)
     found = [texts[a:b].tobytes().decode() for a, b in zip(bounds, bounds[1:])]
     assert [" ".join(t.replace(".", " ").replace("-", " ").split()) for t in found] == ["a moron", "you moron", "you a moron", "hate", "river", "you moron", "stone 100 $15"]
+
+
+def test_spelling_is_learned_from_all_documents(spark, make_docs):
+    docs = make_docs([(1, "river stone"), (2, "quixotic"), (3, None)])
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    speller = toxicity.fit(docs, labels)[0]
+    assert {"riv", "qui", "ic^", "^^q"} <= set(speller.known)
