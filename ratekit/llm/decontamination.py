@@ -5,7 +5,8 @@ window that shares at least one word shingle with an item of its length gets a
 SimHash fingerprint; windows without a shared shingle have similarity zero. A
 multi-index over the bytes of the items' fingerprints finds all windows within
 the radius, and the exact weighted Jaccard similarity of the shingles, repeats
-counted, decides.
+counted, decides. An item with fewer words than a shingle is found where a
+document holds exactly these words.
 
 Words are runs of letters and digits, lower-cased.
 """
@@ -34,12 +35,16 @@ IS_WORD = np.zeros(256, bool)
 IS_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = True
 
 
-def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
-    """The shingle hashes of each text; a text with fewer words is one shingle, one without words has none."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and for each text the index of its first word (n + 1 values)."""
     starts, ends, first = words(data, bounds, IS_WORD)
-    hashes = span_hashes(data, starts, ends)
+    return span_hashes(data, starts, ends), first
+
+
+def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:
+    """The shingle hashes of each text; a text with fewer words has none."""
     whole = runs(hashes, size)
-    return [whole[a:b - size + 1] if b - a >= size else runs(hashes[a:b], b - a) if b > a else hashes[:0] for a, b in zip(first.tolist(), first[1:].tolist())]
+    return [whole[a:max(a, b - size + 1)] for a, b in zip(first.tolist(), first[1:].tolist())]
 
 
 def votes(hashes: np.ndarray) -> np.ndarray:
@@ -52,7 +57,13 @@ class ItemIndex:
     """Benchmark items by shingle, and by the bytes of their fingerprints."""
 
     def __init__(self, ids: list, texts: pa.Array, size: int, radius: int):
-        hashed = shingles(*utf8(texts), size)
+        hashes, first = word_hashes(*utf8(texts))
+        hashed = shingles(hashes, first, size)
+        #: Items too short for a shingle, by their number of words and the hash of all these.
+        self.short: dict[int, dict[int, list]] = {}
+        for i, a, b in zip(ids, first.tolist(), first[1:].tolist()):
+            if 0 < b - a < size:
+                self.short.setdefault(b - a, {}).setdefault(int(runs(hashes[a:b], b - a)[0]), []).append(i)
         self.ids, self.shingles = zip(*[(i, h) for i, h in zip(ids, hashed) if len(h)]) if any(map(len, hashed)) else ((), ())
         self.radius, self.counts = radius, [Counter(h.tolist()) for h in self.shingles]
         sizes: dict[int, set[int]] = {}
@@ -66,8 +77,20 @@ class ItemIndex:
         near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= radius // 8
         self.by_byte = [[np.flatnonzero(near[value][self.prints[:, k]]) for value in range(256)] for k in range(8)]
 
+    def short_matches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
+        """Number of the text and id of each short item found in texts of these words."""
+        for n, items in self.short.items():
+            windows = runs(hashes, n)
+            at = np.flatnonzero(np.isin(windows, np.array(list(items), np.uint64)))
+            text = np.searchsorted(first, at, "right") - 1
+            inside = at + n <= first[text + 1]
+            for k, found in set(zip(text[inside].tolist(), windows[at[inside]].tolist())):
+                yield from ((k, i) for i in items[found])
+
     def matches(self, text: np.ndarray, least: float) -> dict[int, float]:
         """Items found in a text of these shingles, and their highest similarity."""
+        if not self.ids:
+            return {}
         at = np.minimum(np.searchsorted(self.known, text), len(self.known) - 1)
         hits = np.flatnonzero(self.known[at] == text)
         found: dict[int, float] = {}
@@ -121,10 +144,12 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for batch in blocks(whole, "text"):
-                    if not index.value.ids:
+                    if not (index.value.ids or index.value.short):
                         return
-                    rows = [(k, index.value.ids[i], s) for k, h in enumerate(shingles(*utf8(batch.column("text")), shingle)) if len(h)
+                    hashes, first = word_hashes(*utf8(batch.column("text")))
+                    rows = [(k, index.value.ids[i], s) for k, h in enumerate(shingles(hashes, first, shingle)) if len(h)
                             for i, s in index.value.matches(h, similarity).items()]
+                    rows += [(k, i, 1.0) for k, i in index.value.short_matches(hashes, first)]
                     row, item, score = zip(*rows) if rows else ((), (), ())
                     yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(pa.array(row, pa.int64())), "item": item, "similarity": score},
                                                      pa.schema([("id", batch.column("id").type), ("item", table.column("id").type), ("similarity", pa.float64())]))
