@@ -4,7 +4,6 @@ A word can be cut into pieces in many ways, and its probability is the sum over
 all of them, found with a forward recursion in log space. The pieces and their
 first probabilities come from an existing vocabulary; expectation maximisation
 over the counts of all learned words then fits the probabilities to the corpus.
-A learned word is also a piece of its own lattice, as likely as it was frequent.
 All texts together have probability one, so scores can be compared.
 """
 
@@ -129,19 +128,15 @@ def score(docs: DataFrame, model_path: str, ws: Workspace, learn: str = "true",
     """
     texts, lists = vocabulary.encode(docs, lambda text: text.lower().split(), ws, learn, id_col, text_col)
     words = ws.write(vocabulary.count_words(lists).withColumnRenamed("n", "c"), "words")
-    learned, distinct, once = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1)).first()
+    learned, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     ends = texts.where("counted").count()
     total, distinct = learned + ends, distinct + (ends > 0)
     end = (ends + 1) / (total + 2)
-    new = (once + 1) / (learned + 1)  # words seen once tell how likely a word is new
     shared = docs.sparkSession.sparkContext.broadcast(fit(words, *vocabulary_pieces(model_path)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist()):
-                whole = log((1 - new) * n / learned) if n and new < 1 else -inf
-                found.append((log(1 - end) + add_logs(whole, log(new) + shared.value.log_probability(word))) / log(10))
+            found = [(log(1 - end) + shared.value.log_probability(word)) / log(10) for word in batch.column("word").to_pylist()]
             values = np.empty(len(found), VALUE)
             values["c"], values["log10"] = batch.column("c").to_numpy(), found
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array([v.tobytes() for v in values], pa.binary())], ["word", "value"])

@@ -174,3 +174,12 @@ def test_spelling_is_learned_from_all_documents(spark, make_docs):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     speller = toxicity.fit(docs, labels)[0]
     assert {"riv", "qui", "ic^", "^^q"} <= set(speller.known)
+
+
+def test_scores_are_sums_over_segmentations(spark, make_docs, ws, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    got = {r.doc_id: r.score for r in lm_score.score(make_docs([(1, "river stone river"), (2, "river"), (3, "unseen")]), path, ws, "doc_id < 3").collect()}
+    lattice = lm_score.fit(spark.createDataFrame([("river", 3), ("stone", 1)], "word string, c long"), *lm_score.vocabulary_pieces(path))
+    end = 3 / 8  # two ends among six symbols, one more of each kind
+    for i, words in {1: ["river", "stone", "river"], 2: ["river"], 3: ["unseen"]}.items():
+        assert math.isclose(got[i] * math.log(10), sum(math.log(1 - end) + lattice.log_probability(w) for w in words) + math.log(end), rel_tol=1e-6)
