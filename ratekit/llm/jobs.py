@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm import decontamination, exact_dedup, lm_score, pieces, quality, sharding, simhash, substring_dedup, token_files, toxicity
+from ratekit.llm import decontamination, exact_dedup, lm_score, merkle, pieces, quality, sharding, simhash, substring_dedup, token_files, toxicity, whitening
 from ratekit.workspace import Workspace
 
 
@@ -82,3 +83,29 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as SentencePiece ids, and the text that these decode to."""
     path = _model_path()
     return pieces.decode(pieces.encode(documents(spark, tables_dir), path, Workspace.create(spark, "pieces")), path)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of all documents by language, held against a copy in which a third of the texts was lower-cased.
+
+    Every document gets its digest, those of its language and of the table, and
+    whether its row in the copy still proves to belong to the table.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = merkle.row_digest(fields)
+    rows = documents(spark, tables_dir).select(F.col("lang").alias("group"), F.col("doc_id").alias("id"), leaf.alias("leaf"),
+                                               F.when(changed, merkle.row_digest([*fields[:-1], lowered])).otherwise(leaf).alias("found"))
+    ws = Workspace.create(spark, "manifest")
+    manifest = merkle.build(rows, ws)
+    return merkle.verify(manifest, ws).select(F.col("id").alias("doc_id"), "leaf", F.col("group_root").alias("subroot"), F.lit(manifest.root).alias("root"),
+                                              "proof_sha256", "folded_root", "verified")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their first four principal components, scaled to variance one: a row for each vector and component."""
+    found = whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), Workspace.create(spark, "whitening"), 4)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")
+    return found.select("*", each).select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+                                          F.col("one.whitened").alias("whitened"), F.col("one.explained").alias("explained"), "identity_error")
