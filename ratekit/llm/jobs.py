@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm import decontamination, exact_dedup, lm_score, merkle, pieces, quality, sharding, simhash, substring_dedup, token_files, toxicity, whitening
+from ratekit.llm import decontamination, exact_dedup, lm_score, merkle, nearest, pieces, quality, sharding, simhash, substring_dedup, token_files, toxicity, whitening
 from ratekit.workspace import Workspace
 
 
@@ -109,3 +109,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")
     return found.select("*", each).select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
                                           F.col("one.whitened").alias("whitened"), F.col("one.explained").alias("explained"), "identity_error")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding the ten others with the highest inner products."""
+    found = nearest.search(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), "id % 100 = 0", 10, Workspace.create(spark, "nearest"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
