@@ -205,7 +205,7 @@ def search(table: DataFrame, query: str, k: int, ws: Workspace, id_col: str = "v
                     held, asked, best = task[a], [], None
                 if open_[a]:
                     asked.append((ids, x, batch.column("bound")[a:b].to_numpy()))
-                else:
+                elif asked:  # a hash can leave one of a split cell's groups without queries
                     best = best or Best(*(np.concatenate(part) for part in zip(*asked)), k)
                     best.add(ids, x)
         yield from answers()
