@@ -26,21 +26,23 @@ from ratekit.workspace import Workspace
 
 #: Neighbouring nodes that are hashed together.
 FAN = 8
-#: The upper levels of a manifest are broadcast if they have at most so many runs together.
+#: The upper levels of a manifest, but never the lowest, are broadcast if they have at most so many runs together.
 BROADCAST_RUNS = 8192
+NO_END = (1 << 63) - 1
 #: Run ids are the level times this number plus the place in the level.
 LEVEL = 1 << 48
 
+#: From each start up to a node that is in none of the given runs. The siblings met are appended, unless the start has a null there.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-    SELECT place, digest, up, slot, step, siblings FROM {start}
+    SELECT place, digest, up, slot, siblings FROM {start}
     UNION ALL
-    SELECT place, sha2(concat(before, digest, after), 256), next_up, next_slot, step + 1, unhex(concat(before, after))
-    FROM (SELECT c.place, c.digest, c.step, r.up AS next_up, r.slot AS next_slot,
+    SELECT place, sha2(concat(before, digest, after), 256), next_up, next_slot, concat(siblings, unhex(concat(before, after)))
+    FROM (SELECT c.place, c.digest, c.siblings, r.up AS next_up, r.slot AS next_slot,
                  left(r.children, 64 * c.slot) AS before, substring(r.children, 64 * c.slot + 65) AS after
           FROM climb c JOIN {runs} r ON c.up = r.run)
 )
-SELECT place, digest, up, slot, step, siblings FROM climb
+SELECT place, digest, up, slot, siblings FROM climb WHERE up IS NULL OR up >= {end}
 """
 
 
@@ -134,18 +136,22 @@ def verify(manifest: Manifest, ws: Workspace) -> DataFrame:
     spark = ws.spark
     sizes = {r["level"]: r["count"] for r in manifest.runs.groupBy("level").count().collect()}
     cut = max(sizes, default=0) + 1
-    while cut and sum(n for level, n in sizes.items() if level >= cut - 1) <= BROADCAST_RUNS:
+    while cut > 1 and sum(n for level, n in sizes.items() if level >= cut - 1) <= BROADCAST_RUNS:
         cut -= 1
     links = manifest.runs.select("run", "level", "children", "up", "slot")
-    start = manifest.leaves.select("place", F.col("found").alias("digest"), "up", "slot", F.lit(0).alias("step"), F.lit(None).cast("binary").alias("siblings"))
+    lower, upper = links.where(F.col("level") < cut), F.broadcast(links.where(F.col("level") >= cut))
+    nothing = F.lit("").cast("binary").alias("siblings")
+    start = manifest.leaves.select("place", F.col("found").alias("digest"), "up", "slot", nothing)
     with unlimited_recursion(spark):
         # Low runs have few leaves each, so a join by run spreads evenly. All leaves meet in the few upper ones, which are broadcast.
-        low = ws.write(spark.sql(CLIMB_SQL, start=start, runs=links.where(F.col("level") < cut)), "climb-low") if cut else start
-        ready = F.col("up").isNull() | (F.col("up") >= cut * LEVEL)
-        high = spark.sql(CLIMB_SQL, start=low.where(ready), runs=F.broadcast(links.where(F.col("level") >= cut)))
-        steps = high.unionByName(low.where(~ready))
-        way = F.array_sort(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("step", "siblings"))))
-        proof = F.lower(F.array_join(F.transform(way, lambda s: F.hex(s["siblings"])), ""))
-        folded = steps.groupBy("place").agg(F.max_by("digest", "step").alias("folded_root"), F.sha2(proof, 256).alias("proof_sha256"))
-        checked = manifest.leaves.join(folded, "place").withColumn("verified", F.col("folded_root") == F.lit(manifest.root))
-        return ws.write(checked.drop("place", "up", "slot"), "verified")
+        low = ws.write(spark.sql(CLIMB_SQL, start=start, runs=lower, end=cut * LEVEL), "climb-low")
+        top = spark.sql(CLIMB_SQL, start=low.withColumn("siblings", F.lit(None).cast("binary")), runs=upper, end=NO_END)
+        folded = ws.write(top.select("place", F.col("digest").alias("folded_root")), "folded")
+        # Leaves that enter the upper levels at the same node meet the same siblings there, which are gathered once.
+        door = F.col("up") * FAN + F.col("slot")
+        doors = low.where("up is not null").groupBy("up", "slot").agg(F.lit("").alias("digest")).select(door.alias("place"), "digest", "up", "slot", nothing)
+        above = ws.write(spark.sql(CLIMB_SQL, start=doors, runs=upper, end=NO_END).select(F.col("place").alias("door"), F.col("siblings").alias("above")), "siblings")
+    met = F.concat("siblings", F.coalesce("above", F.lit("").cast("binary")))
+    proofs = low.withColumn("door", door).join(above, "door", "left").select("place", F.sha2(F.lower(F.hex(met)), 256).alias("proof_sha256"))
+    checked = manifest.leaves.join(folded, "place").join(proofs, "place").withColumn("verified", F.col("folded_root") == F.lit(manifest.root))
+    return checked.drop("place", "up", "slot")
