@@ -190,7 +190,12 @@ def fit_effects(train: DataFrame, keys: list[str], lam: float = 0.0, label: str
 
 @dataclass
 class EffectGrid:
-    """Effect tables for a grid of lambdas: key, ``effects`` array, ``n``."""
+    """Effect tables for a grid of lambdas: key, ``effects``, ``n``.
+
+    ``effects`` is an array with one effect per lambda. The first key needs none: its
+    residuals are the same at every lambda, so ``effects`` holds their sum ``s`` and
+    number ``n``, and rows carry these two numbers through shuffles instead of an array.
+    """
 
     mu: float
     n: int
@@ -209,17 +214,23 @@ class EffectGrid:
             out = lookup(out, t, k, table_rows=self.table_rows[i], max_broadcast_rows=self.max_broadcast_rows)
         return out
 
+    def effect(self, i: int, j: int, effects: Column | None = None) -> Column:
+        """Effect of key ``i`` at grid point ``j``, from an attached row or the given ``effects``."""
+        effects = F.col(f"_e{i}") if effects is None else effects
+        return effects[j] if i else effects["s"] / (effects["n"] + F.lit(self.lambdas[j]))
+
     def prediction(self, j: int, upto: int | None = None) -> Column:
         """Prediction at grid point ``j`` after ``attach`` (arrays indexed directly)."""
         upto = len(self.keys) if upto is None else upto
         total = F.lit(self.mu)
         for i in range(upto):
-            total = total + F.col(f"_e{i}")[j]
+            total = total + self.effect(i, j)
         return total
 
     def model_at(self, j: int) -> EffectModel:
         """The single-lambda model at grid point ``j``."""
-        tables = [t.select(k, F.col("effects")[j].alias("effect"), "n") for k, t in zip(self.keys, self.tables)]
+        tables = [t.select(k, self.effect(i, j, F.col("effects")).alias("effect"), "n")
+                  for i, (k, t) in enumerate(zip(self.keys, self.tables))]
         return EffectModel(mu=self.mu, n=self.n, keys=list(self.keys), lam=self.lambdas[j], tables=tables,
                            table_rows=list(self.table_rows), max_broadcast_rows=self.max_broadcast_rows)
 
@@ -246,17 +257,19 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], lab
     def residual(j: int, upto: int) -> Column:
         resid = F.col(label) - F.lit(mu)
         for e in range(upto):
-            resid = resid - F.col(f"_e{e}")[j]
+            resid = resid - grid.effect(e, j)
         return resid
 
-    def effects_of(sums: list[Column]) -> Column:
-        return F.array(*[s / (F.col("n") + F.lit(float(lam))) for s, lam in zip(sums, lambdas)])
+    def effects_of(i: int) -> Column:
+        if i == 0:
+            return F.struct(F.col("_s0").alias("s"), F.col("n").alias("n")).alias("effects")
+        return F.array(*[F.col(f"_s{j}") / (F.col("n") + F.lit(float(lam))) for j, lam in enumerate(lambdas)]).alias("effects")
 
     for i, k in enumerate(keys[:cut]):
         scored = grid.attach(train, i)
-        agg = scored.groupBy(k).agg(*[F.sum(residual(j, i)).alias(f"_s{j}") for j in range(m)],
+        agg = scored.groupBy(k).agg(*[F.sum(residual(j, i)).alias(f"_s{j}") for j in range(m if i else 1)],
                                     F.count(F.lit(1)).alias("n"))
-        table = agg.select(k, effects_of([F.col(f"_s{j}") for j in range(m)]).alias("effects"), "n")
+        table = agg.select(k, effects_of(i), "n")
         grid.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
         grid.table_rows.append(None)
     if cut < len(keys):
@@ -273,11 +286,11 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], lab
             def later(j: int) -> Column:
                 total = F.lit(0.0)
                 for e in range(cut, i):
-                    total = total + F.col(f"_e{e}")[j]
+                    total = total + grid.effect(e, j)
                 return total
             agg = g.groupBy(k).agg(*[F.sum(F.col(f"_s{j}") - F.col("_n") * later(j)).alias(f"_s{j}")
                                      for j in range(m)], F.sum("_n").alias("n"))
-            table = agg.select(k, effects_of([F.col(f"_s{j}") for j in range(m)]).alias("effects"), "n")
+            table = agg.select(k, effects_of(i), "n")
             grid.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
             grid.table_rows.append(None)
     return grid

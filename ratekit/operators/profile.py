@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratekit.operators.quantiles import exact_quantiles
+from ratekit.workspace import Workspace
 
 SUMMARY_SCHEMA = ("split string, column string, min double, q1 double, median double, q3 double, "
                   "mean double, max double, n_null bigint")
@@ -66,23 +67,30 @@ def _stacked(df: DataFrame, columns: list[str], by: str | None) -> DataFrame:
 
 
 def column_summary(parts: dict[str, DataFrame], columns: list[str], approx: bool = False,
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, workspace: Workspace | None = None) -> DataFrame:
     """min, quartiles, mean, max and NULL count per part and numeric column.
 
     Quartiles interpolate linearly (exact) or are sketch values (approx). A
-    column with no non-NULL value gets NULL statistics.
+    column with no non-NULL value gets NULL statistics. The exact summary reads
+    the parts once, to count each column's values; all else comes from the counts.
     """
     spark: SparkSession = next(iter(parts.values())).sparkSession
     long = None
     for name, df in parts.items():
         part = _stacked(df.withColumn("split", F.lit(name)), columns, "split")
         long = part if long is None else long.unionByName(part)
-    aggs = [F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max"),
-            F.count_if(F.col("value").isNull()).alias("n_null")]
+    series = ["split", "column"]
     if approx:
-        aggs.append(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"))
-    stats = {(r["split"], r["column"]): r for r in long.groupBy("split", "column").agg(*aggs).collect()}
-    exact = {} if approx else exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["split", "column"])
+        mean, nulls = F.avg("value"), F.count_if(F.col("value").isNull())
+        more = [F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q")]
+    else:
+        ws = workspace or Workspace.create(spark, "summary")
+        long = ws.write(long.groupBy(*series, "value").agg(F.count(F.lit(1)).alias("n")), "value_counts")
+        known = F.when(F.col("value").isNotNull(), F.col("n"))
+        mean, nulls, more = F.sum(F.col("value") * F.col("n")) / F.sum(known), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)), []
+    found = long.groupBy(*series).agg(F.min("value").alias("min"), mean.alias("mean"), F.max("value").alias("max"), nulls.alias("n_null"), *more)
+    stats = {(r["split"], r["column"]): r for r in found.collect()}
+    exact = {} if approx else exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=series, count="n")
     rows = []
     for name in parts:
         for c in columns:

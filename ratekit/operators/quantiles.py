@@ -39,12 +39,15 @@ def _series_filter(by: list[str], key: tuple):
 
 
 def order_statistics(df: DataFrame, value: str, wanted: dict[tuple, set[int]],
-                     bounds: dict[tuple, tuple[float, float]], by: list[str]) -> dict[tuple, dict[int, float]]:
+                     bounds: dict[tuple, tuple[float, float]], by: list[str], count: str | None = None) -> dict[tuple, dict[int, float]]:
     """Values at 1-based ranks among the non-NULL ``value`` of each series.
 
     ``wanted`` maps a series key (values of ``by``) to the ranks needed and
-    ``bounds`` to the series' (min, max).
+    ``bounds`` to the series' (min, max). ``count`` names a column that tells how
+    many rows a row stands for.
     """
+    rows = F.sum(count) if count else F.count(F.lit(1))
+    carried = [value, count] if count else [value]
     found: dict[tuple, dict[int, float]] = defaultdict(dict)
     # open search: (series, rank) -> (lo, hi, rows below lo)
     active = {}
@@ -80,16 +83,16 @@ def order_statistics(df: DataFrame, value: str, wanted: dict[tuple, set[int]],
                 inside = _series_filter(by, key) & F.col(value).between(lo, hi)
                 rid = F.when(inside, F.lit(i)).otherwise(rid)
                 bucket = F.when(inside, bucket_of(lo, hi)).otherwise(bucket)
-            tagged = data.select(rid.alias("rid"), bucket.alias("bucket"), value).where(F.col("rid").isNotNull())
+            tagged = data.select(rid.alias("rid"), bucket.alias("bucket"), *carried).where(F.col("rid").isNotNull())
         else:
             # nested ranges of one series: a row may feed several histograms
             matches = [F.when(_series_filter(by, key) & F.col(value).between(lo, hi),
                               F.struct(F.lit(i).alias("rid"), bucket_of(lo, hi).alias("bucket")))
                        for (key, lo, hi), i in range_ids.items()]
-            tagged = (data.select(F.explode(F.filter(F.array(*matches), lambda m: m.isNotNull())).alias("m"), value)
-                      .select("m.rid", "m.bucket", value))
+            tagged = (data.select(F.explode(F.filter(F.array(*matches), lambda m: m.isNotNull())).alias("m"), *carried)
+                      .select("m.rid", "m.bucket", *carried))
         hist = (tagged.groupBy("rid", "bucket")
-                .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
+                .agg(rows.alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
                 .collect())
         per_range = defaultdict(list)
         for h in hist:
@@ -116,7 +119,7 @@ def order_statistics(df: DataFrame, value: str, wanted: dict[tuple, set[int]],
             wanted_rows = F.lit(False)
             for key, _, lo, hi, _ in fetch:
                 wanted_rows = wanted_rows | (_series_filter(by, key) & F.col(value).between(lo, hi))
-            fetched = data.where(wanted_rows).groupBy(*by, value).count().collect()
+            fetched = data.where(wanted_rows).groupBy(*by, value).agg(rows.alias("count")).collect()
             values = defaultdict(list)
             for v in fetched:
                 values[_series_key(v, by)].append((float(v[value]), v["count"]))
@@ -133,15 +136,17 @@ def order_statistics(df: DataFrame, value: str, wanted: dict[tuple, set[int]],
     return found
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> dict[tuple, dict]:
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, count: str | None = None) -> dict[tuple, dict]:
     """Exact linearly interpolated quantiles of ``value`` per series of ``by``.
 
+    With ``count``, each row stands for as many equal ones as that column says.
+
     Returns ``{series key: {"n": count, "min": .., "max": .., "q": [..]}}``;
     ``q`` is None for a series with no non-NULL value.
     """
     by = list(by or [])
     stats = (df.where(F.col(value).isNotNull()).groupBy(*by)
-             .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
+             .agg((F.sum(count) if count else F.count(F.lit(1))).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
              .collect())
     out: dict[tuple, dict] = {}
     wanted: dict[tuple, set[int]] = {}
@@ -155,7 +160,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
         positions[key] = pos
         wanted[key] = {int(math.floor(p)) for p in pos} | {int(math.ceil(p)) for p in pos}
         out[key] = {"n": m, "min": float(s["lo"]), "max": float(s["hi"]), "q": None}
-    stats_at = order_statistics(df, value, wanted, bounds, by)
+    stats_at = order_statistics(df, value, wanted, bounds, by, count)
     for key, pos in positions.items():
         vals = stats_at[key]
         qs = []

@@ -27,7 +27,7 @@ def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact summary of each numeric column of train and validation."""
     s = _split(spark, tables_dir)
-    return profile.column_summary({"train": s.train, "validation": s.validation}, SUMMARY_COLUMNS)
+    return profile.column_summary({"train": s.train, "validation": s.validation}, SUMMARY_COLUMNS, workspace=s.workspace.sub("summary"))
 
 
 def approx_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
