@@ -81,8 +81,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as SentencePiece ids, and the text that these decode to."""
-    path = _model_path()
-    return pieces.decode(pieces.encode(documents(spark, tables_dir), path, Workspace.create(spark, "pieces")), path)
+    return pieces.encode(documents(spark, tables_dir), _model_path(), Workspace.create(spark, "pieces"), decoded="text")
 
 
 def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,10 +168,14 @@ def segment(lists: DataFrame, path: str) -> DataFrame:
     return lattice.mapInArrow(fold, "word string, value binary")
 
 
-def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The piece ids of every document: (id, ids). Null and empty texts have none."""
+def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", text_col: str = "text", decoded: str | None = None) -> DataFrame:
+    """The piece ids of every document: (id, ids). Null and empty texts have none.
+
+    ``decoded`` names a column for the text that the ids decode to, worked out in the same pass.
+    """
     texts, lists = vocabulary.encode(docs, splitter(joined_pairs(path)), ws, "false", id_col, text_col, spell)
     segmented = ws.write(segment(lists, path), "segmented")
+    decode_all = decoder(path) if decoded else None
 
     def use(left: pa.Table, right: pa.Array) -> pa.Table:
         flat, bounds = vocabulary.flat_values(right, "<i4")
@@ -181,14 +185,18 @@ def encode(docs: DataFrame, path: str, ws: Workspace, id_col: str = "doc_id", te
             shift = np.repeat(bounds[codes] - np.cumsum(size) + size, size)
             out.append(flat[shift + np.arange(len(shift))])
         offsets = np.cumsum([0, *map(len, out)], dtype=np.int32)
-        return pa.table({"id": left.column("id"), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*out, flat[:0]]), pa.int32()))})
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*out, flat[:0]]), pa.int32()))
+        columns = {"id": left.column("id"), "ids": ids}
+        return pa.table(columns | {"decoded": decode_all(ids)} if decode_all else columns)
 
     kind = texts.schema["id"].dataType.simpleString()
-    return vocabulary.apply_values(texts, lists, segmented, use, f"id {kind}, ids array<int>", ws).withColumnRenamed("id", id_col)
+    schema = f"id {kind}, ids array<int>" + (", decoded string" if decoded else "")
+    found = vocabulary.apply_values(texts, lists, segmented, use, schema, ws).withColumnRenamed("id", id_col)
+    return found.withColumnRenamed("decoded", decoded) if decoded else found
 
 
-def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
-    """Add the text that the piece ids stand for."""
+def decoder(path: str) -> Callable[[pa.Array], pa.Array]:
+    """A function that gives the text of each list of piece ids; null has none."""
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = {i: bytes([b]) for b, i in enumerate(byte_ids(path))}
@@ -200,9 +208,13 @@ def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str =
         _, ends, data = pieces.take(ids).buffers()  # the pieces taken lie side by side
         return data[1:int(np.frombuffer(ends, np.int64)[len(ids)])].to_pybytes()  # no text begins with the space of its first word
 
-    @F.arrow_udf("string")
-    def text(column: pa.Array) -> pa.Array:
+    def texts(column: pa.Array) -> pa.Array:
         pieces = pa.array(table, pa.large_binary())
         return pa.array([spelled(pieces, ids.values) if ids.is_valid else None for ids in column], pa.binary()).cast(pa.string())
 
-    return encoded.withColumn(text_col, text(ids_col))
+    return texts
+
+
+def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """Add the text that the piece ids stand for."""
+    return encoded.withColumn(text_col, F.arrow_udf(decoder(path), "string")(ids_col))

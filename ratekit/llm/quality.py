@@ -8,7 +8,7 @@ share of the text's words, so a score does not depend on length.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +87,10 @@ def keep_above(docs: DataFrame, model: tuple[np.ndarray, float], threshold: floa
     """The documents that score ``threshold`` or more, with all their columns."""
     scorer = _scorer(model)
 
-    @F.arrow_udf("double")
-    def quality(text: pa.Array) -> pa.Array:
-        found = [scorer(block) for block in blocks(pa.RecordBatch.from_arrays([text], ["text"]), "text")]
-        return pa.array(np.concatenate(found) if found else np.zeros(0))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in blocks(whole, text_col):
+                found = scorer(pa.RecordBatch.from_arrays([batch.column(text_col)], ["text"]))
+                yield batch.filter(pa.array(found >= threshold))
 
-    return docs.where(quality(F.col(text_col)) >= threshold)
+    return docs.mapInArrow(run, docs.schema)
