@@ -44,7 +44,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.decode(pieces.encode(docs, path, Workspace.create(spark, "pipeline-pieces")), path)
+    return pieces.encode(docs, path, Workspace.create(spark, "pipeline-pieces"), decoded="text")
 
 
 STAGES = [
