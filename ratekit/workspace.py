@@ -33,11 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="ratekit-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return folder
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratekit-"))
+    return sc.getCheckpointDir()
 
 
 class Workspace:
