@@ -129,29 +129,28 @@ def hist_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole profiling job: every profile table written to the workspace.
+    """Whole profiling job: every profile table of train and validation written to the workspace.
 
-    Returns an index of the written tables: table, rows, path.
+    Returns an index of the written tables: table, rows, path. Those of
+    validation start with ``validation_``; the column summary holds both parts.
     """
     s = _split(spark, tables_dir)
     ws = s.workspace.sub("profile")
-    train = s.train
-    item_n = ws.write(profile.counts(train, "item_id"), "item_counts")
-    user_n = ws.write(profile.counts(train, "user_id"), "user_counts")
-    tables = {
-        "column_summary": profile.column_summary({"train": train, "validation": s.validation}, SUMMARY_COLUMNS),
-        "distinct_counts": profile.distinct_counts(train, DISTINCT_COLUMNS),
-        "hist_rating": profile.histogram(train, "rating"),
-        "hist_release_year": profile.histogram(train, "year_release"),
-        "hist_rating_year": profile.histogram(train, "year_eval"),
-        "hist_item_activity": profile.histogram(item_n, "n", log10=True),
-        "hist_user_activity": profile.histogram(user_n, "n", log10=True),
-    }
-    for name, key in TOP_KEYS.items():
-        tables[name] = profile.top_k(train, key, 5)
-    index = [("item_counts", ws.path("item_counts")), ("user_counts", ws.path("user_counts"))]
-    for name, df in tables.items():
-        ws.write(df, name)
-        index.append((name, ws.path(name)))
-    rows = [(name, spark.read.parquet(path).count(), path) for name, path in index]
+    names = []
+
+    def keep(name: str, table: DataFrame) -> DataFrame:
+        names.append(name)
+        return ws.write(table, name)
+
+    keep("column_summary", profile.column_summary({"train": s.train, "validation": s.validation}, SUMMARY_COLUMNS, workspace=ws.sub("summary")))
+    for prefix, part in (("", s.train), ("validation_", s.validation)):
+        for key in ("item", "user"):
+            counts = keep(f"{prefix}{key}_counts", profile.counts(part, f"{key}_id"))
+            keep(f"{prefix}hist_{key}_activity", profile.histogram(counts, "n", log10=True))
+        keep(f"{prefix}distinct_counts", profile.distinct_counts(part, DISTINCT_COLUMNS))
+        for name, column in (("hist_rating", "rating"), ("hist_release_year", "year_release"), ("hist_rating_year", "year_eval")):
+            keep(f"{prefix}{name}", profile.histogram(part, column))
+        for name, key in TOP_KEYS.items():
+            keep(f"{prefix}{name}", profile.top_k(part, key, 5))
+    rows = [(name, ws.read(name).count(), ws.path(name)) for name in names]
     return spark.createDataFrame(rows, "table string, rows bigint, path string")

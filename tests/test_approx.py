@@ -63,7 +63,12 @@ def test_sampled_split_sizes_per_stratum(spark, small):
 
 
 def test_profile_training_writes_every_table(spark, small):
-    index = {r["table"]: r["rows"] for r in profiling.profile_training(spark, small).collect()}
+    written = profiling.profile_training(spark, small).collect()
+    index = {r["table"]: r["rows"] for r in written}
     assert {"column_summary", "distinct_counts", "item_counts", "user_counts", "top_items", "top_genres",
             "hist_rating", "hist_item_activity", "hist_user_activity"} <= set(index)
     assert index["column_summary"] == 10 and index["distinct_counts"] == 1
+    assert {f"validation_{name}" for name in index if not name.startswith("validation_")} - set(index) == {"validation_column_summary"}
+    path = {r["table"]: r["path"] for r in written}
+    sizes = [spark.read.parquet(path[f"{part}hist_rating"]).agg(F.sum("count")).first()[0] for part in ("", "validation_")]
+    assert 0 < sizes[1] < 0.2 * sizes[0]
