@@ -83,6 +83,20 @@ def test_a_large_key_is_split_without_losing_links(spark, ws, monkeypatch):
     assert found.count() == len(chain) and found.select("root").distinct().count() == 1
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_long_chains_take_few_steps(spark, ws, shuffled):
+    nodes = list(range(401))
+    if shuffled:
+        random.Random(1).shuffle(nodes)
+    links = [*zip(nodes, nodes[1:]), (7, 7), (900, 1000), (1000, 900)]
+    steps = []
+    write = ws.write
+    ws.write = lambda table, name: steps.append(name) or write(table, name)
+    found = simhash.components(spark.createDataFrame(links, "a long, b long"), ws).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(401)] + [(900, 900), (1000, 900)]
+    assert sum(name.startswith("edges") for name in steps) <= 20
+
+
 def test_one_document_of_each_group_stays(make_docs, ws):
     docs = make_docs([(5, "same words in here"), (3, "same words IN here"), (4, "quite another text"), (None, "no id"), (9, None), (8, "")])
     kept = simhash.keep_first(docs, ws)
