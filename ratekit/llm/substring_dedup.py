@@ -7,13 +7,13 @@ Each window is represented by its anchor, the smallest hash among the shorter
 word runs inside it. Equal windows have equal anchors, and neighbouring windows
 mostly share one, so a pass over the anchors finds which windows can repeat at
 all. A bit table of bounded size carries that to a second pass, which compares
-only those windows.
+only those windows, by a 128-bit digest of their text.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from ratekit.workspace import Workspace
 
 #: Size of the table that tells which anchors repeat: 16 MB. Anchors that share a bit only cause needless comparisons.
 TABLE_BITS = 27
+#: Windows digested at once, which bounds the memory of a task.
+DIGESTS = 1 << 16
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,18 +38,34 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
 
 
+def digests(texts: pa.Array, sizes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A 128-bit digest, as two numbers, of the words of each window, joined by one space.
+
+    ``sizes`` holds the bytes of every word of the texts, ``at`` each window's first word.
+    """
+    data, bounds = utf8(texts)
+    raw = data.tobytes()
+    joined = b" ".join(filter(None, (b" ".join(raw[a:b].split()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))))
+    begins = np.concatenate(([0], np.cumsum(sizes + 1)))
+    found = [np.zeros(0, np.int64)]
+    for part in np.array_split(at, 1 + len(at) // DIGESTS):
+        spans = zip(begins[part].tolist(), (begins[part + length] - 1).tolist())
+        found.append(np.frombuffer(b"".join([blake2b(joined[a:b], digest_size=16).digest() for a, b in spans]), np.int64))
+    return np.concatenate(found).reshape(-1, 2)
+
+
 def windows(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
-    """For every window of the batch its text's row, its first word and its anchor; then all word hashes and each text's first word."""
+    """For every window of the batch its text's row, its first word and its anchor; then all words' sizes in bytes and each text's first word."""
     data, bounds = utf8(batch.column("text"))
     starts, ends, first = words(data, bounds)
     hashes = span_hashes(data, starts, ends)
     row = np.repeat(np.arange(batch.num_rows), np.diff(first))
     if len(hashes) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), hashes, first)
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), ends - starts, first)
     run = (length + 1) // 2
     anchors = sliding_minimum(runs(hashes, run), length - run + 1)
     inside = np.flatnonzero(row[:len(anchors)] == row[length - 1:])
-    return row[inside], inside, anchors[inside], hashes, first
+    return row[inside], inside, anchors[inside], ends - starts, first
 
 
 def _over_texts(docs: DataFrame, make: Callable[[pa.RecordBatch], dict], columns: str, id_col: str, text_col: str) -> DataFrame:
@@ -84,17 +102,18 @@ def repeated_windows(docs: DataFrame, ws: Workspace, length: int, id_col: str, t
     table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, length, id_col, text_col))
 
     def candidates(batch: pa.RecordBatch) -> dict:
-        row, at, anchor, hashes, first = windows(batch, length)
+        row, at, anchor, sizes, first = windows(batch, length)
         place = anchor >> np.uint64(64 - TABLE_BITS)
         kept = np.flatnonzero(table.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
         row, at = row[kept], at[kept]
-        return {"id": batch.column("id").take(pa.array(row)), "at": (at - first[row]).astype(np.int32),
-                "window": span_hashes(hashes, at, at + length).view(np.int64)}
-
-    found = ws.write(_over_texts(docs, candidates, "at int, window long", id_col, text_col), "windows")
-    firsts = ws.write(found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                      .where("first < last").select("window", "first"), "first-windows")
-    return ws.write(found.join(firsts, "window").where("id > first").groupBy("id").agg(F.collect_list("at").alias("cuts")), "cuts")
+        digest = digests(batch.column("text"), sizes, at, length)
+        return {"id": batch.column("id").take(pa.array(row)), "at": (at - first[row]).astype(np.int32), "high": digest[:, 0], "low": digest[:, 1]}
+
+    # Digests don't compress, so working them out twice is cheaper than a written table of them.
+    found, window = _over_texts(docs, candidates, "at int, high long, low long", id_col, text_col), ["high", "low"]
+    firsts = ws.write(found.groupBy(window).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                      .where("first < last").select(*window, "first"), "first-windows")
+    return ws.write(found.join(firsts, window).where("id > first").groupBy("id").agg(F.collect_list("at").alias("cuts")), "cuts")
 
 
 def remove_repeats(docs: DataFrame, ws: Workspace, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
