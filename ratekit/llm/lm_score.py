@@ -10,7 +10,7 @@ All texts together have probability one, so scores can be compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import exp, inf, log, log1p
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -24,66 +24,91 @@ MARK = "▁"
 ROUNDS = 4
 #: Count that every piece has before any is seen.
 PRIOR = 0.01
+#: Words cut by one task.
+TASK_WORDS = 100_000
 #: What is known of a word: how often it was learned, and its log10 probability.
 VALUE = np.dtype([("c", "<i8"), ("log10", "<f8")])
 
 
-def add_logs(a: float, b: float) -> float:
-    """log(exp(a) + exp(b))"""
-    if a < b:
-        a, b = b, a
-    return a if b == -inf else a + log1p(exp(b - a))
+class Cutter:
+    """Finds every piece of a vocabulary inside a word. Characters without a piece are cut into their bytes."""
 
-
-class Lattice:
-    """All ways to cut a word into pieces. Characters without a piece are cut into their bytes."""
-
-    def __init__(self, pieces: list[str], logs: np.ndarray):
+    def __init__(self, pieces: list[str]):
         """``pieces`` starts with one piece for each of the 256 byte values."""
-        self.pieces, self.logs = pieces, logs.tolist()
         self.index = {p: i for i, p in enumerate(pieces) if i >= 256}
         self.prefixes = {p[:k] for p in self.index for k in range(1, len(p))}
 
-    def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each position the pieces that start there: end, log probability, piece numbers."""
-        out = []
-        for i in range(len(word)):
-            here, j = [], i + 1
-            while j <= len(word):
-                part = word[i:j]
+    def cut(self, word: str) -> tuple[list[int], list[int]]:
+        """The bytes at which pieces start, in ascending order, and the pieces' numbers."""
+        starts, numbers, at, word = [], [], 0, MARK + word
+        for i, char in enumerate(word):
+            raw, j, part = char.encode(), i + 1, char
+            whole = char in self.index
+            while True:
                 if (k := self.index.get(part)) is not None:
-                    here.append((j, self.logs[k], (k,)))
-                if part not in self.prefixes:
+                    starts.append(at)
+                    numbers.append(k)
+                if j == len(word) or part not in self.prefixes:
                     break
                 j += 1
-            if not here or here[0][0] > i + 1:
-                raw = tuple(word[i].encode())
-                here.append((i + 1, sum(self.logs[b] for b in raw), raw))
-            out.append(here)
-        return out
-
-    def forward(self, edges: list) -> list[float]:
-        total = [0.0] + [-inf] * len(edges)
-        for i, here in enumerate(edges):
-            for j, cost, _ in here:
-                total[j] = add_logs(total[j], total[i] + cost)
+                part = word[i:j]
+            if not whole:
+                starts.extend(range(at, at + len(raw)))
+                numbers.extend(raw)
+            at += len(raw)
+        return starts, numbers
+
+
+class Lattices:
+    """All ways to cut each of many words into pieces.
+
+    The recursions move through all words at once, byte by byte, so a step is a
+    few array operations whatever the number of words.
+    """
+
+    def __init__(self, starts: pa.ListArray, numbers: pa.ListArray, sizes: np.ndarray):
+        """``sizes`` holds the pieces' lengths in bytes; each word has at least one piece."""
+        self.piece, start = numbers.flatten().to_numpy(), starts.flatten().to_numpy()
+        counts = starts.value_lengths().to_numpy()
+        end = start + sizes[self.piece]
+        length = np.maximum.reduceat(end, np.cumsum(counts) - counts) if len(counts) else np.zeros(0, np.int64)
+        self.last = np.cumsum(length + 1) - 1
+        self.first = self.last - length
+        self.word = np.repeat(np.arange(len(counts)), counts)
+        self.source, self.target = self.first[self.word] + start, self.first[self.word] + end
+        self.start, self.end = start, end
+
+    def _totals(self, known: np.ndarray, source: np.ndarray, target: np.ndarray, step: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        """For each place the log of the summed probabilities of all ways from ``known`` to it."""
+        total = np.full(self.last[-1] + 1, -np.inf)
+        total[known] = 0
+        order = np.argsort(step.astype(np.uint16) if step.max() < 1 << 16 else step, kind="stable")
+        source, target, costs = source[order], target[order], costs[order]
+        edges = [0, *(np.flatnonzero(np.diff(step[order])) + 1).tolist(), len(order)]
+        for a, b in zip(edges, edges[1:]):
+            values, into = total[source[a:b]] + costs[a:b], target[a:b]
+            group = np.flatnonzero(np.diff(into, prepend=-1))
+            highest = np.maximum.reduceat(values, group)
+            shares = np.exp(values - np.repeat(highest, np.diff(group, append=b - a)))
+            total[into[group]] = highest + np.log(np.add.reduceat(shares, group))
         return total
 
-    def log_probability(self, word: str) -> float:
-        return self.forward(self.edges(MARK + word))[-1]
+    def forward(self, logs: np.ndarray) -> np.ndarray:
+        return self._totals(self.first, self.source, self.target, self.end, logs[self.piece])
 
-    def expect(self, word: str, n: int, counts: list[float]) -> None:
-        """Add how often each piece is expected in ``n`` copies of the word."""
-        edges = self.edges(MARK + word)
-        before, after = self.forward(edges), [-inf] * len(edges) + [0.0]
-        for i in range(len(edges) - 1, -1, -1):
-            for j, cost, _ in edges[i]:
-                after[i] = add_logs(after[i], cost + after[j])
-        for i, here in enumerate(edges):
-            for j, cost, numbers in here:
-                share = n * exp(before[i] + cost + after[j] - after[0])
-                for k in numbers:
-                    counts[k] += share
+    def log_probabilities(self, logs: np.ndarray) -> np.ndarray:
+        """The words' log probabilities, given those of the pieces."""
+        return self.forward(logs)[self.last] if len(self.last) else np.zeros(0)
+
+    def expected(self, logs: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in so many copies of each word."""
+        if not len(self.last):
+            return np.zeros(len(logs))
+        before = self.forward(logs)
+        # Backwards, the pieces that start last come first; those of a word with the same start end up at one place.
+        after = self._totals(self.last, self.target, self.source, self.start.max() - self.start, logs[self.piece])
+        shares = np.exp(before[self.source] + logs[self.piece] + after[self.target] - before[self.last][self.word])
+        return np.bincount(self.piece, shares * copies[self.word], len(logs))
 
 
 def vocabulary_pieces(path: str) -> tuple[list[str], np.ndarray]:
@@ -97,26 +122,45 @@ def vocabulary_pieces(path: str) -> tuple[list[str], np.ndarray]:
     return [f"<{b}>" for b in range(256)] + [model.id_to_piece(i) for i in usual], logs
 
 
-def fit(words: DataFrame, pieces: list[str], logs: np.ndarray, rounds: int = ROUNDS) -> Lattice:
-    """Fit the pieces' probabilities to ``words`` (word, c)."""
-    context = words.sparkSession.sparkContext
+def piece_sizes(pieces: list[str]) -> np.ndarray:
+    return np.array([1] * 256 + [len(p.encode()) for p in pieces[256:]])
+
+
+def cut_words(words: DataFrame, pieces: list[str]) -> DataFrame:
+    """``words`` (word, c) with the pieces inside each word: where they start, and their numbers."""
+    cutter = words.sparkSession.sparkContext.broadcast(Cutter(pieces))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, numbers = zip(*map(cutter.value.cut, batch.column("word").to_pylist())) if batch.num_rows else ((), ())
+            kind = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), pa.array(starts, kind), pa.array(numbers, kind)],
+                                             ["word", "c", "starts", "numbers"])
+
+    return words.select("word", "c").mapInArrow(run, "word string, c long, starts array<int>, numbers array<int>")
+
+
+def fit(cut: DataFrame, pieces: list[str], logs: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Fit the pieces' log probabilities to words and their counts, as ``cut_words`` returns them."""
+    context, sizes = cut.sparkSession.sparkContext, piece_sizes(pieces)
     logs = logs - np.log(np.exp(logs).sum())
     for _ in range(rounds):
-        lattice = context.broadcast(Lattice(pieces, logs))
+        shared = context.broadcast((logs, sizes))
 
-        def run(batches: Iterator[pa.RecordBatch], lattice=lattice) -> Iterator[pa.RecordBatch]:
-            counts = [0.0] * len(lattice.value.pieces)
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            logs, sizes = shared.value
+            counts = np.zeros(len(logs))
             for batch in batches:
-                for word, n in zip(batch.column("word").to_pylist(), batch.column("c").to_pylist()):
-                    lattice.value.expect(word, n, counts)
+                counts += Lattices(batch.column("starts"), batch.column("numbers"), sizes).expected(logs, batch.column("c").to_numpy())
             found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.array(counts)[found])], ["piece", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["piece", "n"])
 
-        expected = words.where("c > 0").select("word", "c").mapInArrow(run, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        expected = (cut.where("c > 0").select("c", "starts", "numbers").mapInArrow(run, "piece long, n double")
+                    .groupBy("piece").agg(F.sum("n").alias("n")).toArrow())
         counts = np.full(len(pieces), PRIOR)
         counts[expected.column("piece").to_numpy()] += expected.column("n").to_numpy()
         logs = np.log(counts / counts.sum())
-    return Lattice(pieces, logs)
+    return logs
 
 
 def score(docs: DataFrame, model_path: str, ws: Workspace, learn: str = "true", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,20 +172,24 @@ def score(docs: DataFrame, model_path: str, ws: Workspace, learn: str = "true",
     """
     texts, lists = vocabulary.encode(docs, lambda text: text.lower().split(), ws, learn, id_col, text_col)
     words = ws.write(vocabulary.count_words(lists).withColumnRenamed("n", "c"), "words")
-    learned, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    learned, distinct, listed = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.count("word")).first()
     ends = texts.where("counted").count()
     total, distinct = learned + ends, distinct + (ends > 0)
     end = (ends + 1) / (total + 2)
-    shared = docs.sparkSession.sparkContext.broadcast(fit(words, *vocabulary_pieces(model_path)))
+    pieces, logs = vocabulary_pieces(model_path)
+    # Cutting takes most of the time, so words are dealt out by their number, and cut once for all rounds.
+    cut = ws.write(cut_words(words.repartition(1 + listed // TASK_WORDS, "word"), pieces), "cut-words")
+    shared = docs.sparkSession.sparkContext.broadcast((fit(cut, pieces, logs), piece_sizes(pieces)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(log(1 - end) + shared.value.log_probability(word)) / log(10) for word in batch.column("word").to_pylist()]
+            logs, sizes = shared.value
+            found = (log(1 - end) + Lattices(batch.column("starts"), batch.column("numbers"), sizes).log_probabilities(logs)) / log(10)
             values = np.empty(len(found), VALUE)
             values["c"], values["log10"] = batch.column("c").to_numpy(), found
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array([v.tobytes() for v in values], pa.binary())], ["word", "value"])
 
-    weighed = ws.write(words.select("word", "c").mapInArrow(weigh, "word string, value binary"), "weighed")
+    weighed = ws.write(cut.mapInArrow(weigh, "word string, value binary"), "weighed")
     whole = total + 0.5 * (distinct + 1)
 
     def use(left: pa.Table, right: pa.Array) -> pa.Table:

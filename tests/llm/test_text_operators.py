@@ -58,6 +58,15 @@ def test_passages_removed_as_by_a_plain_scan(make_docs, ws):
     assert substring_dedup.remove_repeats(make_docs([]), ws.sub("empty"), 10).count() == 0
 
 
+def test_long_regular_words_are_told_apart(make_docs, ws):
+    """Sums of powers modulo 2^64 are equal for these two words, a Thue-Morse sequence and its opposite."""
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    rest = [f"w{i}" for i in range(49)]
+    texts = [" ".join([word, *rest]), " ".join([word.translate(str.maketrans("ab", "ba")), *rest]), "\n".join([word, *rest])]
+    got = substring_dedup.remove_repeats(make_docs(list(enumerate(texts))), ws).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 50}
+
+
 def test_items_found_when_edited(spark, make_docs, ws):
     rng = random.Random(3)
     items = [" ".join(f"w{rng.randrange(900)}" for _ in range(n)) for n in (40, 60, 3)]
@@ -112,12 +121,25 @@ def test_pieces_equal_the_library_and_decode(make_docs, ws, tokenizers):
         assert got[i].ids == model.encode(text or "")
 
 
+def lattices(words, vocabulary):
+    cutter, kind = lm_score.Cutter(vocabulary), pa.list_(pa.int32())
+    starts, numbers = zip(*map(cutter.cut, words))
+    return lm_score.Lattices(pa.array(starts, kind), pa.array(numbers, kind), lm_score.piece_sizes(vocabulary))
+
+
 def test_language_model_sums_over_all_segmentations(make_docs, ws, tokenizers):
-    lattice = lm_score.Lattice([f"<{b}>" for b in range(256)] + ["▁", "a", "b", "ab", "▁a"], np.log(np.array([1e-4] * 256 + [.1, .2, .1, .3, .2])))
-    assert math.isclose(math.exp(lattice.log_probability("ab")), .1 * .2 * .1 + .1 * .3 + .2 * .1, rel_tol=1e-9)
-    counts = [0.0] * 261
-    lattice.expect("ab", 2, counts)
+    vocabulary, logs = [f"<{b}>" for b in range(256)] + ["▁", "a", "b", "ab", "▁a"], np.log(np.array([1e-4] * 256 + [.1, .2, .1, .3, .2]))
+    words = ["b", "ab", "é", "abéab" * 40]
+    many = lattices(words, vocabulary)
+    found = np.exp(many.log_probabilities(logs))
+    assert np.allclose(found[:3], [.1 * .1, .1 * .2 * .1 + .1 * .3 + .2 * .1, .1 * 1e-8], rtol=1e-9)
+    counts = many.expected(logs, np.array([0, 2, 0, 0]))
     assert math.isclose(counts[259], 2 * .03 / .052, rel_tol=1e-9)
+    # Expected counts are the slope of the log probability in each piece's own.
+    for piece in (0xC3, 257, 259, 260):
+        step = np.where(np.arange(261) == piece, 1e-5, 0)
+        slope = (many.log_probabilities(logs + step) - many.log_probabilities(logs - step)) / 2e-5
+        assert math.isclose(many.expected(logs, np.array([1, 2, 3, 4]))[piece], slope @ [1, 2, 3, 4], rel_tol=1e-6)
     rows = list(enumerate([*ODD, *(prose(random.Random(i), 30) for i in range(20))]))
     got = {r.doc_id: r for r in lm_score.score(make_docs(rows), os.path.join(tokenizers, "piece_bpe_32k.model"), ws, "doc_id % 5 <> 1").collect()}
     learned = [(t or "").encode().lower().split() for i, t in rows if i % 5 != 1]
@@ -179,7 +201,8 @@ def test_spelling_is_learned_from_all_documents(spark, make_docs):
 def test_scores_are_sums_over_segmentations(spark, make_docs, ws, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     got = {r.doc_id: r.score for r in lm_score.score(make_docs([(1, "river stone river"), (2, "river"), (3, "unseen")]), path, ws, "doc_id < 3").collect()}
-    lattice = lm_score.fit(spark.createDataFrame([("river", 3), ("stone", 1)], "word string, c long"), *lm_score.vocabulary_pieces(path))
+    vocabulary, logs = lm_score.vocabulary_pieces(path)
+    logs = lm_score.fit(lm_score.cut_words(spark.createDataFrame([("river", 3), ("stone", 1)], "word string, c long"), vocabulary), vocabulary, logs)
     end = 3 / 8  # two ends among six symbols, one more of each kind
     for i, words in {1: ["river", "stone", "river"], 2: ["river"], 3: ["unseen"]}.items():
-        assert math.isclose(got[i] * math.log(10), sum(math.log(1 - end) + lattice.log_probability(w) for w in words) + math.log(end), rel_tol=1e-6)
+        assert math.isclose(got[i] * math.log(10), sum(math.log(1 - end) + p for p in lattices(words, vocabulary).log_probabilities(logs)) + math.log(end), rel_tol=1e-6)
