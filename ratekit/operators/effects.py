@@ -38,7 +38,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratekit.operators.joins import MAX_BROADCAST_ROWS, lookup
+from ratekit.operators.joins import lookup
 from ratekit.workspace import Workspace
 
 ON_UNSEEN = ("null", "zero")
@@ -57,11 +57,6 @@ def _train_stats(train: DataFrame, label: str, keys: list[str]) -> tuple[float,
     return float(row["mu"]), int(row["n"]), [int(row[f"_d{i}"]) for i in range(len(keys))]
 
 
-def _global_mean(train: DataFrame, label: str) -> tuple[float, int]:
-    mu, n, _ = _train_stats(train, label, [])
-    return mu, n
-
-
 def tail_cut(distinct: list[int], limit: int = MAX_TAIL_GROUPS) -> int:
     """First key index from which the remaining keys are fitted from a grouped table.
 
@@ -91,8 +86,6 @@ class EffectModel:
     keys: list[str]
     lam: float
     tables: list[DataFrame] = field(default_factory=list)
-    table_rows: list[int | None] = field(default_factory=list)
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     def attach(self, df: DataFrame, upto: int | None = None) -> DataFrame:
         """Add one column ``_b<i>`` per key with that row's effect (or NULL)."""
@@ -101,7 +94,7 @@ class EffectModel:
         for i in range(upto):
             k = self.keys[i]
             t = self.tables[i].select(k, F.col("effect").alias(f"_b{i}"))
-            out = lookup(out, t, k, table_rows=self.table_rows[i], max_broadcast_rows=self.max_broadcast_rows)
+            out = lookup(out, t, k)
         return out
 
     def _sum(self, upto: int, on_unseen: str) -> Column:
@@ -147,12 +140,12 @@ class EffectModel:
 
 def fit_effects(train: DataFrame, keys: list[str], lam: float = 0.0, label: str = "rating",
                 workspace: Workspace | None = None, name: str = "effects",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS, max_tail_groups: int = MAX_TAIL_GROUPS) -> EffectModel:
+                max_tail_groups: int = MAX_TAIL_GROUPS) -> EffectModel:
     """Fit mu and one (shrunk) effect table per key, in the order given."""
     _check_lambda(lam)
     mu, n, distinct = _train_stats(train, label, list(keys))
     ws = workspace or Workspace.create(train.sparkSession, name)
-    model = EffectModel(mu=mu, n=n, keys=list(keys), lam=float(lam), max_broadcast_rows=max_broadcast_rows)
+    model = EffectModel(mu=mu, n=n, keys=list(keys), lam=float(lam))
     cut = tail_cut(distinct, max_tail_groups)
     shrink = F.lit(float(lam))
     for i, k in enumerate(keys[:cut]):
@@ -164,7 +157,6 @@ def fit_effects(train: DataFrame, keys: list[str], lam: float = 0.0, label: str
                  .agg(F.sum(resid).alias("_s"), F.count(F.lit(1)).alias("n"))
                  .select(k, (F.col("_s") / (F.col("n") + shrink)).alias("effect"), "n"))
         model.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
-        model.table_rows.append(None)
     if cut < len(keys):
         tail = list(keys[cut:])
         scored = model.attach(train, cut)
@@ -184,7 +176,6 @@ def fit_effects(train: DataFrame, keys: list[str], lam: float = 0.0, label: str
                      .agg(F.sum(F.col("_s") - F.col("_n") * later).alias("_s"), F.sum("_n").alias("n"))
                      .select(k, (F.col("_s") / (F.col("n") + shrink)).alias("effect"), "n"))
             model.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
-            model.table_rows.append(None)
     return model
 
 
@@ -202,8 +193,6 @@ class EffectGrid:
     keys: list[str]
     lambdas: list[float]
     tables: list[DataFrame] = field(default_factory=list)
-    table_rows: list[int | None] = field(default_factory=list)
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     def attach(self, df: DataFrame, upto: int | None = None) -> DataFrame:
         upto = len(self.keys) if upto is None else upto
@@ -211,7 +200,7 @@ class EffectGrid:
         for i in range(upto):
             k = self.keys[i]
             t = self.tables[i].select(k, F.col("effects").alias(f"_e{i}"))
-            out = lookup(out, t, k, table_rows=self.table_rows[i], max_broadcast_rows=self.max_broadcast_rows)
+            out = lookup(out, t, k)
         return out
 
     def effect(self, i: int, j: int, effects: Column | None = None) -> Column:
@@ -231,13 +220,11 @@ class EffectGrid:
         """The single-lambda model at grid point ``j``."""
         tables = [t.select(k, self.effect(i, j, F.col("effects")).alias("effect"), "n")
                   for i, (k, t) in enumerate(zip(self.keys, self.tables))]
-        return EffectModel(mu=self.mu, n=self.n, keys=list(self.keys), lam=self.lambdas[j], tables=tables,
-                           table_rows=list(self.table_rows), max_broadcast_rows=self.max_broadcast_rows)
+        return EffectModel(mu=self.mu, n=self.n, keys=list(self.keys), lam=self.lambdas[j], tables=tables)
 
 
 def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], label: str = "rating",
                     workspace: Workspace | None = None, name: str = "grid",
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
                     max_tail_groups: int = MAX_TAIL_GROUPS) -> EffectGrid:
     """Fit the keyed model for every lambda of ``lambdas`` in one pass per key.
 
@@ -249,8 +236,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], lab
         _check_lambda(lam)
     mu, n, distinct = _train_stats(train, label, list(keys))
     ws = workspace or Workspace.create(train.sparkSession, name)
-    grid = EffectGrid(mu=mu, n=n, keys=list(keys), lambdas=[float(x) for x in lambdas],
-                      max_broadcast_rows=max_broadcast_rows)
+    grid = EffectGrid(mu=mu, n=n, keys=list(keys), lambdas=[float(x) for x in lambdas])
     cut = tail_cut(distinct, max_tail_groups)
     m = len(lambdas)
 
@@ -271,7 +257,6 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], lab
                                     F.count(F.lit(1)).alias("n"))
         table = agg.select(k, effects_of(i), "n")
         grid.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
-        grid.table_rows.append(None)
     if cut < len(keys):
         tail = list(keys[cut:])
         scored = grid.attach(train, cut)
@@ -292,5 +277,4 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lambdas: list[float], lab
                                      for j in range(m)], F.sum("_n").alias("n"))
             table = agg.select(k, effects_of(i), "n")
             grid.tables.append(ws.write(table, f"{name}_{i + 1}_{k}"))
-            grid.table_rows.append(None)
     return grid

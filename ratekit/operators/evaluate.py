@@ -32,11 +32,6 @@ def rmse(df: DataFrame, prediction: str = "prediction", label: str = "rating") -
     return df.agg(*rmse_columns(prediction, label))
 
 
-def rmse_by(df: DataFrame, by: list[str], prediction: str = "prediction", label: str = "rating") -> DataFrame:
-    """rmse, n and n_missing per group of ``by``."""
-    return df.groupBy(*by).agg(*rmse_columns(prediction, label))
-
-
 def grid_rmse(grid: EffectGrid, holdout: DataFrame, label: str = "rating") -> DataFrame:
     """Holdout RMSE at every lambda of the grid in one scoring pass.
 

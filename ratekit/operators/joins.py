@@ -1,27 +1,18 @@
-"""Join helpers: NULL-matching lookups with a checked broadcast."""
+"""Join helpers: NULL-matching lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A lookup table is broadcast only when its row count is known to be at most
-# this; bigger tables take a shuffle join, where adaptive execution splits
-# skewed keys.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def lookup(df: DataFrame, table: DataFrame, key: str, how: str = "left",
-           table_rows: int | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup(df: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``table`` to ``df`` on ``key`` with NULL matching NULL.
 
     ``table`` holds ``key`` plus the columns to attach and one row per key
-    value. When ``table_rows`` is given and small enough the table is
-    broadcast; otherwise the planner picks the join.
+    value. Write it first: the planner then knows its size, broadcasts it only
+    if it is small, and splits skewed keys of a shuffle join otherwise.
     """
     tmp = f"__{key}_lookup"
     right = table.withColumnRenamed(key, tmp)
-    if table_rows is not None and table_rows <= max_broadcast_rows:
-        right = F.broadcast(right)
     joined = df.join(right, df[key].eqNullSafe(right[tmp]), how)
     return joined.drop(tmp) if how not in ("left_semi", "left_anti") else joined

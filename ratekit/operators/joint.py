@@ -85,4 +85,4 @@ def fit_joint_effects(train: DataFrame, keys: tuple[str, str], lam: float, works
     other = (lookup(cells, effects.select(first, "effect"), first).groupBy(second)
              .agg((rest / (F.sum("n") + F.lit(lam))).alias("effect"), F.sum("n").alias("n")))
     return EffectModel(mu=float(total["mu"]), n=int(total["n"]), keys=[first, second], lam=float(lam),
-                       tables=[effects, workspace.write(other, f"effects_{second}")], table_rows=[None, None])
+                       tables=[effects, workspace.write(other, f"effects_{second}")])

@@ -3,7 +3,8 @@
 With prediction = mu + b_item + b_user, a user's ranking of films is the
 global ranking by film effect, so a user's best N unrated films lie among the
 first N + r_u films of that ranking, r_u being the number of films the user
-rated. Candidates are generated per user as position blocks (so a very active
+rated. Only the rated films among those push the list further down, so the
+first N plus their number are enough. Candidates are generated per user as position blocks (so a very active
 user's candidates spread over many tasks), rated positions are removed with
 an anti join, and per user only the first blocks holding N candidates are
 ranked. No window ever sees more than about one block per user, and no step
@@ -36,8 +37,12 @@ def recommend(train: DataFrame, model: EffectModel, workspace: Workspace, n: int
     ranked = global_positions(items, [F.desc("b_item"), F.asc(item)], workspace, "item_rank")
     n_items = items.count()
     pairs = workspace.write(train.select(user, item).distinct(), "rated_pairs")
-    rated_pos = pairs.join(ranked.select(item, "pos"), item).select(user, "pos")
-    reach = pairs.groupBy(user).agg(F.least(F.count(F.lit(1)) + n, F.lit(n_items)).alias("_reach"))
+    rated = workspace.write(pairs.groupBy(user).agg(F.count(F.lit(1)).alias("_rated")), "rated_counts")
+    high = pairs.join(ranked.select(item, "pos"), item).join(rated, user).where(F.col("pos") <= F.col("_rated") + n)
+    rated_pos = workspace.write(high.select(user, "pos"), "rated_positions")
+    # Users who rated none of the highest films still get the first N.
+    found = rated_pos.unionAll(rated.select(user, F.lit(None).cast("bigint")))
+    reach = found.groupBy(user).agg(F.least(F.count("pos") + n, F.lit(n_items)).alias("_reach"))
     blocks = reach.select(user, "_reach", F.explode(F.sequence(F.lit(0), F.floor((F.col("_reach") - 1) / BLOCK)
                                                                .cast("int"))).alias("_blk"))
     # spread the blocks before expanding each into positions

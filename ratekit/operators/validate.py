@@ -3,8 +3,8 @@
 Each row gets a ``reason``: NULL when valid, else the first check it fails.
 Films are checked per id: identical copies collapse to one valid row, and an
 id whose lines disagree is a conflict. That check is an aggregate per id and
-per distinct line joined back to the rows, so a film id listed very often
-never lands in a single task.
+per distinct line. It is written before it is joined back to the rows, so that
+the planner can split the rows of a film id that is listed very often.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratekit.workspace import Workspace
+
 # Valid stars: 0.5 to 5 in half steps.
 VALID_RATINGS = [i * 0.5 for i in range(1, 11)]
 # Valid epoch seconds: 1970-01-01 up to the end of 2099 UTC.
@@ -39,7 +41,7 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def validate_films(parsed: DataFrame, row_id: str = "row_id") -> DataFrame:
+def validate_films(parsed: DataFrame, workspace: Workspace, row_id: str = "row_id") -> DataFrame:
     """item_id, title, genres and reason ('item_id', 'repeat', 'conflict' or NULL).
 
     ``row_id`` picks which of identical copies is the valid one, so it must
@@ -49,7 +51,8 @@ def validate_films(parsed: DataFrame, row_id: str = "row_id") -> DataFrame:
     rows = parsed.withColumnRenamed(row_id, "_row")
     variants = (rows.where(F.col("item_id").isNotNull())
                 .groupBy("item_id", "title", "genres").agg(F.min("_row").alias("_first")))
-    per_id = variants.groupBy("item_id").agg(F.count(F.lit(1)).alias("_variants"), F.min("_first").alias("_first"))
+    per_id = workspace.write(variants.groupBy("item_id").agg(F.count(F.lit(1)).alias("_variants"), F.min("_first").alias("_first")),
+                             "films_by_id")
     # Rows without an id stay out of the join, where they would all meet in one task.
     joined = rows.where(F.col("item_id").isNotNull()).join(per_id, "item_id")
     reason = (F.when(F.col("_variants") > 1, F.lit("conflict"))

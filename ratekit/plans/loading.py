@@ -48,7 +48,7 @@ def checked_ratings(spark: SparkSession, tables_dir: str, ws: Workspace) -> Data
 def checked_films(spark: SparkSession, tables_dir: str, ws: Workspace) -> DataFrame:
     """Validated catalogue lines, written: catalogue and a quarantine table."""
     rows = ws.write(with_row_id(parse_film_lines(read_lines(spark, tables_dir, "film_lines"))), "films_parsed")
-    checked = ws.write(check_films(rows), "films_checked")
+    checked = ws.write(check_films(rows, ws), "films_checked")
     ws.write(checked.where(F.col("reason").isNull()).select("item_id", "title", "genres"), "catalogue")
     ws.write(checked.where(F.col("reason").isNotNull()), "films_quarantine")
     return checked

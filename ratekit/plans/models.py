@@ -232,8 +232,7 @@ def store_model(model: EffectModel, workspace: Workspace) -> DataFrame:
     head = spark.createDataFrame([(0, "mu", None, model.mu, model.n)],
                                  "stage int, key string, value bigint, effect double, n bigint")
     stacked = EffectModel(mu=model.mu, n=model.n, keys=model.keys, lam=model.lam,
-                          tables=[workspace.read(f"effects_{i}_{k}") for i, k in enumerate(model.keys, start=1)],
-                          table_rows=model.table_rows).effects_long()
+                          tables=[workspace.read(f"effects_{i}_{k}") for i, k in enumerate(model.keys, start=1)]).effects_long()
     return head.unionByName(stacked.select(F.col("stage").cast("int"), "key", "value", "effect", "n"))
 
 
@@ -244,7 +243,7 @@ def load_model(spark: SparkSession, folder: str) -> EffectModel:
     keys = meta["keys"].split(",") if meta["keys"] else []
     tables = [ws.read(f"effects_{i}_{k}") for i, k in enumerate(keys, start=1)]
     return EffectModel(mu=float(meta["mu"]), n=int(meta["n"]), keys=keys, lam=float(meta["lambda"]),
-                       tables=tables, table_rows=[None] * len(tables))
+                       tables=tables)
 
 
 def final_model(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> tuple[Workspace, EffectModel]:
@@ -307,7 +306,7 @@ def recommend_top_items(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     split = _split(spark, tables_dir)
     _, _, model = tuned(split)
     item_user = EffectModel(mu=model.mu, n=model.n, keys=model.keys[:2], lam=model.lam,
-                            tables=model.tables[:2], table_rows=model.table_rows[:2])
+                            tables=model.tables[:2])
     recs = recommend(split.train, item_user, split.workspace.sub("recommend"), n)
     return split.workspace.write(recs, "recommendations")
 

@@ -3,6 +3,7 @@
 from ratekit.operators.validate import validate_films, validate_ratings, with_row_id
 from ratekit.sources.feeds import parse_film_lines, parse_rating_lines
 from ratekit.sources.split_text import read_text, write_text
+from ratekit.workspace import Workspace
 
 
 def _lines(spark, lines):
@@ -42,7 +43,7 @@ def test_validate_films_reasons(spark):
     lines = ["1::A (1990)::Drama", "1::A (1990)::Drama", "1::A (1990)::Drama", "2::B::Comedy", "2::B::Horror",
              "x::C::Drama", "3::D (2000)::"]
     parsed = with_row_id(parse_film_lines(_lines(spark, lines)))
-    out = [tuple(r) for r in validate_films(parsed.cache()).collect()]
+    out = [tuple(r) for r in validate_films(parsed.cache(), Workspace.create(spark, "films-test")).collect()]
     by_reason = {}
     for item_id, _, _, reason in out:
         by_reason.setdefault((item_id, reason), 0)
