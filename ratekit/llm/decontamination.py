@@ -8,6 +8,11 @@ the radius, and the exact weighted Jaccard similarity of the shingles, repeats
 counted, decides. An item with fewer words than a shingle is found where a
 document holds exactly these words.
 
+How much an item may be edited depends on its length. A word changed in its
+middle costs five shingles of five words, so at similarity 0.8 the item is still
+found if it has 49 words or more; shorter ones only with changes near their ends.
+``find_items`` takes shorter shingles and a lower similarity where more is wanted.
+
 Words are runs of letters and digits, lower-cased.
 """
 
