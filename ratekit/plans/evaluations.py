@@ -28,10 +28,11 @@ def model_gain_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     genre = fit_effects(split.train, GENRE_KEYS, workspace=split.workspace.sub("genre_fit"))
     grid, curve = sweep_grid(split, ITEM_KEYS)
     best = best_lambda(curve).first()
-    scored = grid.attach(genre.transform_prefixes(split.validation, prefix="_genre"))
-    plain = LAMBDA_GRID.index(0.0)
-    predictions = [F.col(f"_genre{k}") for k in range(len(GENRE_KEYS) + 1)] + [grid.prediction(plain, k) for k in range(1, len(ITEM_KEYS) + 1)]
-    predictions.append(F.lit(None).cast("double") if best is None else grid.prediction(LAMBDA_GRID.index(best["lambda"])))
+    plain, tuned_model = grid.models_at(LAMBDA_GRID.index(0.0), 0 if best is None else LAMBDA_GRID.index(best["lambda"]))
+    scored = plain.transform_prefixes(genre.transform_prefixes(split.validation, prefix="_genre"), prefix="_film")
+    scored = tuned_model.transform(scored, output="_tuned")
+    predictions = [F.col(f"_genre{k}") for k in range(len(GENRE_KEYS) + 1)] + [F.col(f"_film{k}") for k in range(1, len(ITEM_KEYS) + 1)]
+    predictions.append(F.lit(None).cast("double") if best is None else F.col("_tuned"))
     errors = [(p - F.col("rating")) * (p - F.col("rating")) for p in predictions]
     rows = []
     for step, ((name, _), before, after) in enumerate(zip(REPORT_MODELS[1:], errors, errors[1:]), 2):

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.operators.effects import EffectGrid, EffectModel, fit_effect_grid, fit_effects
-from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda as pick_best, grid_rmse, grid_summary, rmse, rmse_columns
+from ratekit.operators.effects import EffectModel, fit_effects
+from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda as pick_best, rmse, rmse_columns
 from ratekit.operators.recommend import recommend
+from ratekit.operators.sweep import Sweep, sweep_lambdas
 from ratekit.plans.datasets import SplitTables, coverage_split, prepared, split_prepared
 from ratekit.workspace import Workspace
 
@@ -118,11 +119,11 @@ def shrunk_effects(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> Da
 
 
 def sweep_grid(split: SplitTables, keys: list[str] = FINAL_KEYS, lambdas: list[float] = LAMBDA_GRID,
-               name: str = "sweep") -> tuple[EffectGrid, DataFrame]:
+               name: str = "sweep") -> tuple[Sweep, DataFrame]:
     """Fit the whole lambda grid and write its validation curve."""
-    grid = fit_effect_grid(split.train, keys, lambdas, workspace=split.workspace.sub(name))
-    curve = split.workspace.write(grid_rmse(grid, split.validation), f"{name}_curve")
-    return grid, curve
+    grid = sweep_lambdas(split.train, split.validation, keys, lambdas, split.workspace.sub(name))
+    curve = split.spark.createDataFrame(grid.curve, "lambda double, rmse double, n_missing bigint")
+    return grid, split.workspace.write(curve, f"{name}_curve")
 
 
 def sweep(split: SplitTables, keys: list[str] = FINAL_KEYS, lambdas: list[float] = LAMBDA_GRID,
@@ -144,15 +145,15 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tuned(split: SplitTables, keys: list[str] = FINAL_KEYS) -> tuple[float, float, EffectModel]:
     """Best lambda, its validation rmse and the model fitted at it.
 
-    The grid's tables already hold the fit at every lambda (same one-pass
-    rule), so the chosen model is read from them rather than refitted.
+    The sweep keeps what the fits at all lambdas share, so the chosen model
+    needs only its user effects summed.
     """
     grid, curve = sweep_grid(split, keys)
     best = pick_best(curve).first()
     if best is None:
         raise ValueError("every lambda gives a NULL rmse; no model can be chosen")
     lam = float(best["lambda"])
-    return lam, float(best["rmse"]), grid.model_at(grid.lambdas.index(lam))
+    return lam, float(best["rmse"]), grid.models_at(grid.lambdas.index(lam))[0]
 
 
 def _tuned(split: SplitTables) -> tuple[float, EffectModel]:
@@ -196,16 +197,13 @@ def report(split: SplitTables) -> DataFrame:
     """Ten rows step, model, rmse in build order, written as a table.
 
     The genre-first models share one fit; the film-first models are the
-    lambda-0 point of the sweep's grid, scored in the same pass as the curve.
+    lambda-0 point of the sweep, scored in the same pass as the curve.
     """
     spark = split.spark
     genre = prefix_rmses(split, GENRE_KEYS, "genre_fit").first()
-    grid = fit_effect_grid(split.train, ITEM_KEYS, LAMBDA_GRID, workspace=split.workspace.sub("sweep"))
-    curve, item_prefixes = grid_summary(grid, split.validation, at=LAMBDA_GRID.index(0.0))
-    curve_df = spark.createDataFrame(curve, "lambda double, rmse double, n_missing bigint")
-    split.workspace.write(curve_df, "sweep_curve")
-    best = pick_best(curve_df).first()
-    values = [genre["rmse_0"]] + [genre[f"rmse_{k}"] for k in range(1, 5)] + item_prefixes + \
+    grid, curve = sweep_grid(split, ITEM_KEYS)
+    best = pick_best(curve).first()
+    values = [genre["rmse_0"]] + [genre[f"rmse_{k}"] for k in range(1, 5)] + grid.prefixes + \
         [None if best is None else best["rmse"]]
     rows = [(i + 1, name, None if v is None else float(v)) for i, ((name, _), v) in enumerate(zip(REPORT_MODELS, values))]
     table = spark.createDataFrame(rows, "step int, model string, rmse double")
