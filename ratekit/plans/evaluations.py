@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratekit.functions.years import epoch_year, utc_epoch_seconds
 from ratekit.operators.backtest import yearly_refits
-from ratekit.operators.crossfit import cross_fit
+from ratekit.operators.crossfit import cross_errors
 from ratekit.operators.effects import fit_effects
 from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda, rmse_columns
 from ratekit.operators.history import dedupe
@@ -70,8 +70,8 @@ def new_film_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "new-films")
     fold = F.pmod("item_id", F.lit(FOLDS)).cast("int")
     rows = ws.write(prepared(spark, tables_dir).select("rating", *dict.fromkeys(GENRE_KEYS + ITEM_KEYS), fold.alias("fold")), "prepared")
-    genre = cross_fit(rows, GENRE_KEYS, "fold", FOLDS, ws, "genre").errors(rows, "rating")
-    film = cross_fit(rows, ITEM_KEYS, "fold", FOLDS, ws, "film").errors(rows, "rating").where("keys > 0")
+    genre = cross_errors(rows, GENRE_KEYS, "fold", FOLDS, ws, "genre")
+    film = cross_errors(rows, ITEM_KEYS, "fold", FOLDS, ws, "film").where("keys > 0")
     names = F.array(*[F.lit(name) for name, _ in REPORT_MODELS])
     steps = genre.withColumn("step", F.col("keys") + 1).unionByName(film.withColumn("step", F.col("keys") + 1 + len(GENRE_KEYS)))
     return steps.select("step", names[F.col("step") - 1].alias("model"), "n", "n_unseen", "rmse")
