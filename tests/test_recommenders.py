@@ -149,3 +149,10 @@ def test_a_hot_key_is_cut_by_time(spark):
     line = spark.range(4000).select(F.lit(50).alias("item"), (F.col("id") * 1_000_000_000).alias("_at"))
     length = known.slice_length(line, "item", 300)
     assert line.groupBy(F.floor(F.col("_at") / length)).count().agg(F.max("count")).first()[0] <= 300
+
+
+def test_related_films_cut_tasks_by_the_pairs_they_make(spark, ws):
+    ratings = spark.range(900).select((F.col("id") % 30).alias("user_id"), F.floor(F.col("id") / 30).alias("item_id"))
+    rows = related.related(ratings, 10, ws, task_pairs=90)
+    # 30 users of 30 films each make 27,000 pairs.
+    assert ", 300), REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
