@@ -265,7 +265,7 @@ def fit_final_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_lambda_inner_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune lambda on an inner split of train, then score validation honestly."""
     split = _split(spark, tables_dir)
-    inner = split_prepared(split.workspace.write(split.train, "train_copy"), split.workspace.sub("inner"))
+    inner = split_prepared(split.train, split.workspace.sub("inner"))
     inner_grid, inner_curve = sweep_grid(inner, FINAL_KEYS, LAMBDA_GRID, "inner_sweep")
     best = pick_best(inner_curve).first()
     if best is None:
