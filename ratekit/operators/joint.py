@@ -6,17 +6,15 @@ plus lambda times all squared effects, which has one solution.
 
 Given the effects of one key, those of the other follow from a grouped mean. What
 is left is a linear system in the first key's effects, solved with conjugate
-gradients. A step joins one number per film to the ratings and sums it by user,
-then does the same the other way round; the sums are combined before they are
-shuffled, so a hot film or user costs no more than its share of the rows. Only
-totals over all effects reach the driver.
+gradients. A step joins one number per film to the ratings, brings these together
+by user for the users' means, and sums the means by film. The last sums are combined
+before they are shuffled, and the join splits hot films. Only totals over all effects
+reach the driver.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratekit.operators.effects import EffectModel
@@ -47,36 +45,36 @@ def fit_joint_effects(train: DataFrame, keys: tuple[str, str], lam: float, works
     first, second = keys
     cells = workspace.write(rating_matrix(train, keys, total["mu"], label), "cells")
 
-    def mean_of_second(cells: DataFrame, value: F.Column) -> DataFrame:
-        return cells.groupBy(second).agg((F.sum(value) / (F.sum("n") + F.lit(lam))).alias("mean"))
-
-    def sum_by_first(means: DataFrame) -> DataFrame:
-        return lookup(cells, means, second).groupBy(first).agg(F.sum(F.col("n") * F.col("mean")).alias("taken"))
+    def sum_by_first(cells: DataFrame, **values: Column) -> DataFrame:
+        """Per value of the first key, the sums of what the second key's means of ``values`` take from its ratings."""
+        same = Window.partitionBy(second)
+        means = {name: F.sum(value).over(same) / (F.sum("n").over(same) + F.lit(lam)) for name, value in values.items()}
+        shares = cells.select(first, *[(F.col("n") * mean).alias(name) for name, mean in means.items()])
+        return shares.groupBy(first).agg(*[F.sum(name).alias(name) for name in values])
 
     sums = cells.groupBy(first).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     left = F.col("s") - F.col("taken")
     weight = F.col("n") + F.lit(lam)
-    # effect: the solution so far; left: what it leaves unexplained; way: the direction of the next step
-    state = lookup(sums, sum_by_first(mean_of_second(cells, F.col("s"))), first).select(
-        first, "n", F.lit(0.0).alias("effect"), left.alias("left"), (left / weight).alias("way"))
+    # effect: the solution so far; left: what it leaves unexplained; way: the direction of the next step; slack: see below
+    state = lookup(sums, sum_by_first(cells, taken=F.col("s"), shared=F.col("n")), first).select(
+        first, "n", (weight - F.col("shared")).alias("slack"), F.lit(0.0).alias("effect"), left.alias("left"), (left / weight).alias("way"))
     state = workspace.write(state, "step_0")
     for step in range(1, MAX_STEPS + 1):
-        means = mean_of_second(lookup(cells, state.select(first, "way"), first), F.col("n") * F.col("way"))
-        moved = lookup(state, sum_by_first(means), first).withColumn("change", weight * F.col("way") - F.col("taken"))
+        taken = sum_by_first(lookup(cells.select(first, second, "n"), state.select(first, "way"), first), taken=F.col("n") * F.col("way"))
+        moved = lookup(state, taken, first).withColumn("change", weight * F.col("way") - F.col("taken"))
         state = workspace.write(moved.drop("taken"), f"step_{step}")
         a, b = F.col("left"), F.col("change")
-        t = state.agg(F.sum(F.col("way") * b).alias("slope"), *[F.sum(x * y / w).alias(name) for name, x, y, w in [
-            ("aa", a, a, weight), ("ab", a, b, weight), ("bb", b, b, weight), ("a2", a, a, F.lit(1.0)), ("a1b1", a, b, F.lit(1.0)), ("b2", b, b, F.lit(1.0))]]).first()
+        t = state.agg(F.sum(F.col("way") * b).alias("slope"), *[F.sum(x * y / weight).alias(name) for name, x, y in [("aa", a, a), ("ab", a, b), ("bb", b, b)]]).first()
         if not t["slope"]:  # nothing was left to explain
             break
         size = t["aa"] / t["slope"]
         rest = max(0.0, t["aa"] - 2 * size * t["ab"] + size * size * t["bb"])
         new_left = a - F.lit(size) * b
-        state = state.select(first, "n", (F.col("effect") + F.lit(size) * F.col("way")).alias("effect"), new_left.alias("left"),
+        state = state.select(first, "n", "slack", (F.col("effect") + F.lit(size) * F.col("way")).alias("effect"), new_left.alias("left"),
                              (new_left / weight + F.lit(rest / t["aa"]) * F.col("way")).alias("way"))
-        # All effects together are off by at most this norm over lambda, and a prediction by sqrt(2) times that.
-        norm = math.sqrt(max(0.0, t["a2"] - 2 * size * t["a1b1"] + size * size * t["b2"]))
-        if norm * math.sqrt(2) <= tolerance * lam:
+        # In each equation of the system, an effect's own coefficient exceeds all others together by its slack, which is at least lambda.
+        # So no effect of either key is off by more than the largest left / slack, however many effects there are.
+        if 2 * state.agg(F.max(F.abs("left") / F.col("slack"))).first()[0] <= tolerance:
             break
     else:
         raise RuntimeError(f"no solution within {MAX_STEPS} steps")

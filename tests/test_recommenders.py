@@ -1,5 +1,6 @@
 """Joint effects, latent factors, related films and point-in-time sums, against plain numpy on made-up ratings."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -55,6 +56,18 @@ def test_joint_effects_of_equal_ratings_are_zero(spark, ws):
     assert model.mu == 4 and all(abs(r.effect) < 1e-12 for t in model.tables for r in t.collect())
 
 
+def test_joint_effects_take_no_more_steps_for_more_groups(spark, ws):
+    user, film, rating = made_up(n=300)
+    steps = []
+    for groups in (1, 400):  # the same ratings by other users of other films
+        table = frame(spark, user, film, rating).crossJoin(spark.range(groups))
+        table = table.select((F.col("user_id") + 100 * F.col("id")).alias("user_id"), (F.col("item_id") + 100 * F.col("id")).alias("item_id"), "rating")
+        own = ws.sub(f"groups-{groups}")
+        joint.fit_joint_effects(table, ("item_id", "user_id"), 3.0, own)
+        steps.append(len([d for d in os.listdir(own.root.removeprefix("file:")) if d.startswith("step_")]))
+    assert steps[0] == steps[1]
+
+
 def test_joint_effects_need_rows_and_a_penalty(spark, ws):
     table = frame(spark, *made_up(n=9))
     with pytest.raises(ValueError, match="lambda"):
