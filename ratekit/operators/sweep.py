@@ -23,6 +23,10 @@ from ratekit.operators.joins import lookup
 from ratekit.workspace import Workspace
 
 
+#: Ratings in a part of the users, about. A user's row has a sum for every lambda, and these are sorted and held in memory.
+PART_ROWS = 1_000_000
+
+
 @dataclass
 class Sweep:
     """The holdout error at each lambda, and what is needed to give the model at any of them.
@@ -84,10 +88,12 @@ def sweep_lambdas(train: DataFrame, holdout: DataFrame, keys: list[str], lambdas
     # NULL is a key value of its own. As two plain columns it keeps sums and rows of a user in one place, so only narrow rows are moved.
     kind = rows.schema[second].dataType
     user = {"_user": F.coalesce(F.col(second), F.lit(0).cast(kind)), "_no_user": F.col(second).isNull()}
+    # The number of parts is fixed, as parts of a size that suits the narrow rows would be too large for the sums.
+    parts = max(8, math.ceil(total["n"] / PART_ROWS))
     placed = rows.withColumns(user).drop(second)
-    sums = (placed.where("not _held").select(*user, "_left", "_s", "_n").repartition(*user).groupBy(*user)
+    sums = (placed.where("not _held").select(*user, "_left", "_s", "_n").repartition(parts, *user).groupBy(*user)
             .agg(F.count(F.lit(1)).alias("_rated"), *[F.sum(F.col("_left") - _first_effect(lambdas[j])).alias(f"_u{j}") for j in points]))
-    scored = placed.join(sums.hint("merge"), list(user), "left")
+    scored = placed.repartition(parts, *user).join(sums.hint("merge"), list(user), "left")
     errors = [F.col("_left") - _first_effect(lambdas[j]) - F.col(f"_u{j}") / (F.col("_rated") + F.lit(lambdas[j])) for j in points]
     alone = F.col("_left") - _first_effect(lambdas[0])
     groups = workspace.write(scored.groupBy("_held", *tail).agg(

@@ -71,10 +71,9 @@ def load_split(spark: SparkSession, tables_dir: str, ws: Workspace) -> SplitTabl
     ratings = ws.read("ratings")
     films = ws.read("catalogue")
     joined = with_years(ratings.join(films, "item_id", "left"))
-    table = ws.write(joined.select("user_id", "item_id", "rating", "rated_at", "genres", "year_release",
-                                   "year_eval"), "loaded")
+    table = joined.select("user_id", "item_id", "rating", "rated_at", "genres", "year_release", "year_eval")
     return split_prepared(table, ws, "split", hash_cols=("user_id", "item_id", "rated_at"),
-                          order_cols=("user_id", "item_id", "rated_at", "rating"))
+                          order_cols=("user_id", "item_id", "rated_at", "rating")).stored()
 
 
 def load_and_split(spark: SparkSession, tables_dir: str) -> DataFrame:

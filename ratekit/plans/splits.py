@@ -33,7 +33,7 @@ def holdout_uncovered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every P row once with split 'train' or 'validation' (both parts written)."""
-    return labelled_columns(split_tables(spark, tables_dir, Workspace.create(spark, "coverage")).labelled())
+    return labelled_columns(split_tables(spark, tables_dir, Workspace.create(spark, "coverage")).stored().labelled())
 
 
 def sampled_split(spark: SparkSession, tables_dir: str) -> DataFrame:

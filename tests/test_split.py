@@ -1,11 +1,14 @@
 """Stratified split, coverage repair and sampled split."""
 
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from ratekit.operators import split as split_operators
 from ratekit.operators.split import ensure_coverage, sampled_split, stratified_split, strata_cuts
+from ratekit.plans.datasets import split_prepared
+from ratekit.workspace import Workspace
 
 
 def test_coverage_repair(spark):
@@ -83,3 +86,16 @@ def test_missing_labels_are_treated_alike_for_small_and_large_label_domains(spar
     few = holdout()
     monkeypatch.setattr(split_operators, "MAX_LABEL_GROUPS", 1)
     assert few and all(i % 3 for i in few) and holdout() == few
+
+
+def test_split_writes_train_once_unless_asked_to_store_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(split_operators, "MAX_RANKED_ROWS", 3)
+    df, ws = _ratings(spark), Workspace(spark, scratch)
+    split = split_prepared(df, ws)
+
+    def rows(labelled):
+        return sorted(map(str, labelled.select(*df.columns, F.col("split").cast("string")).collect()))
+    written = sum(spark.read.parquet(ws.path(name)).count() for name in os.listdir(scratch))
+    assert written < 1.2 * df.count()
+    assert rows(split.labelled()) == rows(ensure_coverage(stratified_split(df))) == rows(split.stored().labelled())
+    assert spark.read.parquet(ws.path("split_stratified")).where("split = 'train'").count() > 0.8 * df.count()
