@@ -10,7 +10,6 @@ from ratekit.operators.backtest import yearly_refits
 from ratekit.operators.crossfit import cross_errors
 from ratekit.operators.effects import fit_effects
 from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda, rmse_columns
-from ratekit.operators.history import dedupe
 from ratekit.plans.datasets import coverage_split, prepared
 from ratekit.plans.models import GENRE_KEYS, ITEM_KEYS, REPORT_MODELS, sweep_grid, tuned
 from ratekit.sources.tables import read_rating_events
@@ -79,6 +78,5 @@ def new_film_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retraining_backtest(spark: SparkSession, tables_dir: str, lam: float = 3.0) -> DataFrame:
     """Refit the film and user model every new year, score that year's arrivals, and show what a year-old model would have lost."""
-    log = dedupe(read_rating_events(spark, tables_dir))
-    rows = log.select("user_id", "item_id", "rating", epoch_year(utc_epoch_seconds("loaded_at")).alias("year"))
+    rows = read_rating_events(spark, tables_dir).select("rating_id", "user_id", "item_id", "rating", epoch_year(utc_epoch_seconds("loaded_at")).alias("year"))
     return yearly_refits(rows, lam, Workspace.create(spark, "backtest"))
