@@ -158,6 +158,16 @@ def test_known_ratings_equal_a_plain_scan(spark, ws, slice_rows):
         assert r.key_n == len(seen) and (r.key_mean == pytest.approx(np.mean(seen)) if seen else r.key_mean is None)
 
 
+@pytest.mark.parametrize("slice_rows", [500_000, 30])
+def test_copies_count_once_and_a_rating_is_moved_once(spark, ws, slice_rows):
+    rows = [(i, i % 3 if i % 2 else 0, float(i % 5), i * 10, i * 10 + i % 7) for i in range(100)]
+    once, twice = (spark.createDataFrame(r, "id long, key long, rating double, asked long, arrived long") for r in (rows, rows + rows[:50]))
+    want, got = (known.add_known(t, "key", F.col("asked"), F.col("arrived"), "rating", "key", ws.sub(name), slice_rows, copies="id")
+                 for t, name in ((once, "once"), (twice, "twice")))
+    assert sorted(want.collect()) == sorted(got.collect())
+    assert sum("Exchange hashpartitioning" in line for line in got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()) == 1
+
+
 def test_a_hot_key_is_cut_by_time(spark):
     line = spark.range(4000).select(F.lit(50).alias("item"), (F.col("id") * 1_000_000_000).alias("_at"))
     length = known.slice_length(line, "item", 300)
