@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratekit.functions.years import epoch_year, utc_epoch_seconds
 from ratekit.operators.backtest import yearly_refits
 from ratekit.operators.crossfit import cross_errors
-from ratekit.operators.effects import fit_effects
+from ratekit.operators.effects import EffectModel, fit_effects
 from ratekit.operators.evaluate import LAMBDA_GRID, best_lambda, rmse_columns
 from ratekit.plans.datasets import coverage_split, prepared
 from ratekit.plans.models import GENRE_KEYS, ITEM_KEYS, REPORT_MODELS, sweep_grid, tuned
@@ -42,6 +42,26 @@ def model_gain_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tests.withColumn("z", F.col("mean_gain") / F.nullif("std_error", F.lit(0.0)))
 
 
+def single_genre() -> Column:
+    """A row for each distinct genre of the text."""
+    return F.explode(F.coalesce(F.array_distinct(F.split("genres", r"\|")), F.array(F.lit(None).cast("string")))).alias("genre")
+
+
+def tastes(train: DataFrame, model: EffectModel, lam: float) -> DataFrame:
+    """What ``model`` leaves of each user's ratings per single genre: user_id, genre, taste, n. A missing genres text counts as a genre.
+
+    Ratings and user effects come together by user in one shuffle, and nothing of a user moves after that.
+    """
+    at = model.keys.index("user_id")
+    others = EffectModel(model.mu, model.n, model.keys[:at] + model.keys[at + 1:], model.lam, model.tables[:at] + model.tables[at + 1:])
+    rows = others.transform(train).select("user_id", "genres", (F.col("rating") - F.col("prediction")).alias("left"))
+    rows = rows.unionByName(model.tables[at].select("user_id", "effect"), allowMissingColumns=True).repartition("user_id")
+    own = F.max("effect").over(Window.partitionBy("user_id"))
+    # Rows are summed per genres text first, so each text is split up once per user.
+    texts = rows.withColumn("own", own).where("effect is null").groupBy("user_id", "genres").agg(F.sum(F.col("left") - F.col("own")).alias("s"), F.count(F.lit(1)).alias("n"))
+    return texts.select("user_id", single_genre(), "s", "n").groupBy("user_id", "genre").agg((F.sum("s") / (F.sum("n") + F.lit(lam))).alias("taste"), F.sum("n").alias("n"))
+
+
 def taste_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation error of the tuned model alone and with each user's taste for the film's genres added.
 
@@ -49,12 +69,8 @@ def taste_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     split = coverage_split(spark, tables_dir, Workspace.create(spark, "tastes"))
     lam, _, model = tuned(split)
-    single = F.explode(F.coalesce(F.array_distinct(F.split("genres", r"\|")), F.array(F.lit(None).cast("string")))).alias("genre")
-    # Rows are summed per genres text first, so each text is split up once per user.
-    texts = model.transform(split.train).groupBy("user_id", "genres").agg(F.sum(F.col("rating") - F.col("prediction")).alias("s"), F.count(F.lit(1)).alias("n"))
-    taste = texts.select("user_id", single, "s", "n").groupBy("user_id", "genre").agg((F.sum("s") / (F.sum("n") + F.lit(lam))).alias("taste"), F.sum("n").alias("n"))
-    taste = split.workspace.write(taste, "tastes")
-    wanted = split.validation.select("user_id", "genres").distinct().select("user_id", "genres", single).alias("w")
+    taste = split.workspace.write(tastes(split.train, model, lam), "tastes")
+    wanted = split.validation.select("user_id", "genres").distinct().select("user_id", "genres", single_genre()).alias("w")
     same = (F.col("w.user_id") == F.col("t.user_id")) & F.col("w.genre").eqNullSafe(F.col("t.genre"))
     added = wanted.join(taste.alias("t"), same, "left").groupBy("w.user_id", "w.genres").agg(F.avg(F.coalesce("taste", F.lit(0.0))).alias("added")).alias("a")
     rows = model.transform(split.validation).alias("v")
