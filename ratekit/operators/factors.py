@@ -3,8 +3,10 @@
 The vectors start from effects fitted jointly, and alternating least squares adds
 factors for what these leave. With the vectors of one side held fixed, each
 vector of the other side solves a small linear system. Its coefficients are sums
-over the ratings, which Spark combines before the shuffle: a film with a tenth of
-all ratings is one row per task, and no task sees all its raters.
+over the ratings. They are many more numbers than a rating and the vector it needs, so
+most ratings are shuffled as they are and summed where they meet. A film with a
+tenth of all ratings is summed before the shuffle instead: it is one row per task,
+and no task sees all its raters.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from ratekit.operators.joins import lookup
 from ratekit.operators.joint import rating_matrix
 from ratekit.workspace import Workspace
 
+#: Ratings from which on those of one key are summed before they are shuffled.
+MANY = 10_000
+
 
 @dataclass
 class FactorModel:
@@ -46,13 +51,20 @@ class FactorModel:
 def solve_side(cells: DataFrame, key: str, other: str, vectors: DataFrame, rank: int, penalty: float) -> DataFrame:
     """The best vector (key, factors) of each ``key`` given the factors of ``other``.
 
-    ``cells`` has n ratings with a mean error e for each pair of keys.
+    ``cells`` has n ratings with a mean error e for each pair of keys; ``many_<key>`` tells
+    whether ``key`` has so many ratings that they are summed before the shuffle.
     """
-    known = lookup(cells, vectors, other)
-    f = [F.col("factors")[i] for i in range(rank)]
+    f = [F.col(f"f{i}") for i in range(rank)]
     pairs = [(i, j) for i in range(rank) for j in range(i, rank)]
-    sums = known.groupBy(key).agg(*[F.sum(F.col("n") * f[i] * f[j]).alias(f"p{i}_{j}") for i, j in pairs],
-                                  *[F.sum(F.col("n") * F.col("e") * f[i]).alias(f"q{i}") for i in range(rank)])
+
+    def known(some: DataFrame) -> DataFrame:
+        return lookup(some.select(key, other, "n", "e"), vectors, other).select(key, "n", "e", *[F.col("factors")[i].alias(f"f{i}") for i in range(rank)])
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.sum(F.col("n") * f[i] * f[j]).alias(f"p{i}_{j}") for i, j in pairs],
+                                     *[F.sum(F.col("n") * F.col("e") * f[i]).alias(f"q{i}") for i in range(rank)])
+    many = F.col(f"many_{key}")
+    sums = summed(known(cells.where(~many)).repartition(key)).unionByName(summed(known(cells.where(many))))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,8 +90,11 @@ def fit_factors(train: DataFrame, effects: EffectModel, rank: int, penalty: floa
     """
     first, second = effects.keys
     error = F.col("s") / F.col("n") - F.col("_b0") - F.col("_b1")
-    cells = effects.attach(rating_matrix(train, (first, second), effects.mu, label))
-    cells = workspace.write(cells.select(first, second, "n", error.alias("e"), (F.pmod(F.xxhash64(first, second), F.lit(10)) == 0).alias("kept_out")), "errors")
+    cells = rating_matrix(train, (first, second), effects.mu, label)
+    for i, (key, table) in enumerate(zip(effects.keys, effects.tables)):
+        cells = lookup(cells, table.select(key, F.col("effect").alias(f"_b{i}"), (F.col("n") >= MANY).alias(f"many_{key}")), key)
+    kept_out = F.pmod(F.xxhash64(first, second), F.lit(10)) == 0
+    cells = workspace.write(cells.select(first, second, "n", error.alias("e"), kept_out.alias("kept_out"), f"many_{first}", f"many_{second}"), "errors")
     # Any start that differs between keys will do; a hash gives the same one on every run.
     start = [F.xxhash64(first, F.lit(i)) / F.lit(float(1 << 63)) for i in range(rank)]
     tables = {first: workspace.write(effects.tables[0].select(first, F.array(*start).alias("factors")), "factors_0")}

@@ -93,6 +93,22 @@ def test_factors_learn_tastes(spark, ws):
     assert with_factors < 0.4 * alone
 
 
+def test_vectors_are_right_for_keys_with_few_and_with_many_ratings(spark, capsys):
+    user, film, rating = made_up(n=300)
+    vectors = np.random.default_rng(3).normal(size=(25, 2))
+    cells = frame(spark, user, film, rating).selectExpr("user_id", "item_id", "1L AS n", "rating AS e", "user_id = 0 AS many_user_id")
+    known = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "item_id long, factors array<double>")
+    solved = factors.solve_side(cells, "user_id", "item_id", known, 2, 1.5)
+    found = {r.user_id: r.factors for r in solved.collect()}
+    assert found.keys() == set(user.tolist())
+    for u, got in found.items():
+        a = vectors[film[user == u]]
+        assert np.allclose(got, np.linalg.solve(a.T @ a + 1.5 * np.eye(2), a.T @ rating[user == u]))
+    # Ratings of keys with few of them are moved as they are, before they are summed.
+    solved.explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
 def test_factors_do_no_harm_where_there_is_no_taste(spark, ws):
     noise = np.random.default_rng(2).normal(size=4500)
     alone, with_factors = factor_error(spark, ws, lambda user, film, rating: 3 + 0.3 * np.sin(user) + noise)
